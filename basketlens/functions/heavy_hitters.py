@@ -1,0 +1,47 @@
+"""Mergeable Misra-Gries summaries for weighted heavy hitters.
+
+Each task keeps at most ``k`` counters.  A batch of weighted items is first
+aggregated exactly, merged into the counters, and, when more than ``k``
+survive, every counter is lowered by the (k+1)-th largest value and the
+non-positive ones dropped.  Every estimate is then at most the true weight
+and at least the true weight minus W/(k+1), W being the task's total weight;
+summing per-task summaries keeps both bounds with W the grand total.
+Memory per task is O(k + batch), independent of the number of distinct items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(summary: pd.DataFrame, weight: str, k: int) -> pd.DataFrame:
+    if len(summary) <= k:
+        return summary
+    cut = np.partition(summary[weight].to_numpy(), len(summary) - (k + 1))[len(summary) - (k + 1)]
+    out = summary.assign(**{weight: summary[weight] - cut})
+    return out[out[weight] > 0]
+
+
+def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int) -> DataFrame:
+    """Approximate weight per key, summarised per task and summed.
+
+    ``df`` holds the keys and a positive integer ``weight``.  The result has
+    one row per surviving key with its estimated total weight.
+    """
+    schema = df.select(*keys, weight).schema
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.DataFrame({c: pd.Series(dtype="int64") for c in (*keys, weight)})
+        for batch in batches:
+            merged = pd.concat([summary, batch[[*keys, weight]]], ignore_index=True)
+            merged = merged.groupby(keys, as_index=False, sort=False)[weight].sum()
+            summary = _prune(merged, weight, k)
+        yield summary
+
+    partial = df.select(*keys, weight).mapInPandas(summarize, schema)
+    return partial.groupBy(*keys).agg(F.sum(weight).alias(weight))
