@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from basketlens import schema as S
 from basketlens.functions.dates import WEEK_START_SQL, week_start_date
 from basketlens.functions.text import (
+    MISSING_LABEL,
     NULL_TOKEN,
     WHITE_SPACE_SQL,
     category_label,
     display_text,
+    strip_ws,
     text_to_number,
 )
 
@@ -31,21 +33,66 @@ DISPLAY_CLEAN_HOUSEHOLDS_SQL = "SELECT hshd_num, " + ", ".join(
 ) + " FROM households"
 
 _TEXT_NUMERIC = ("hh_size", "children")
+_HOUSEHOLD_LABELS = ["age_range", "marital", "income_range", "homeowner", "hshd_composition"]
+_PRODUCT_LABELS = ["department", "commodity", "brand_ty", "natural_organic_flag"]
 
+# Seed of the row hash that assigns lines to the training or test side.
+SPLIT_SEED = 42
+# Share of the hash range that goes to the test side.
+TEST_FRACTION = 0.2
+_HASH_BUCKETS = 1_000_000
 
-def coerce_numeric(enriched: DataFrame) -> DataFrame:
+
+def _split_side(row_hash):
+    h = F.pmod(row_hash, F.lit(_HASH_BUCKETS))
+    return F.when(h < F.lit(int(TEST_FRACTION * _HASH_BUCKETS)), F.lit("test")).otherwise(F.lit("train"))
+
+
+def clean_lines(t: DataFrame, h: DataFrame, p: DataFrame) -> DataFrame:
+    """Cleaned labels, numbers and split side of every enriched line.
+
+    Household and product attributes are stripped and parsed on the
+    dimension tables, before the left joins, so the costly text work runs
+    once per dimension record instead of once per line; a join miss then
+    becomes the label 'None' or the number 0, exactly as cleaning after the
+    join would give.  Only store_r and the line's own numbers are cleaned per
+    line.  A line's split side is a seeded hash of all its enriched values,
+    built from one hash per dimension record, so equal enriched rows always
+    land on the same side.
+    """
+    households = h.select(
+        "hshd_num",
+        *[strip_ws(F.col(c)).alias(c) for c in _HOUSEHOLD_LABELS],
+        *[text_to_number(F.col(c)).alias(c) for c in _TEXT_NUMERIC],
+        F.xxhash64(*[F.col(c) for c in S.HOUSEHOLDS.fieldNames()]).alias("_h_row"),
+    )
+    products = p.select(
+        "product_num",
+        *[strip_ws(F.col(c)).alias(c) for c in _PRODUCT_LABELS],
+        F.xxhash64(*[F.col(c) for c in S.PRODUCTS.fieldNames()]).alias("_p_row"),
+    )
+    joined = t.join(households, "hshd_num", "left").join(products, "product_num", "left")
+    labels = {c: F.coalesce(F.col(c), F.lit(MISSING_LABEL)) for c in _HOUSEHOLD_LABELS + _PRODUCT_LABELS}
+    labels["store_r"] = category_label(F.col("store_r"))
+    numbers = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in S.NUMERIC}
+    row_hash = F.xxhash64(
+        F.lit(SPLIT_SEED), *[F.col(c) for c in S.TRANSACTION_COLUMNS], F.col("_h_row"), F.col("_p_row")
+    )
+    return joined.select(
+        *S.LINE_ID,
+        *[labels[c].alias(c) for c in S.CATEGORICAL],
+        *[numbers[c].alias(c) for c in S.NUMERIC],
+        _split_side(row_hash).alias("split"),
+    )
+
+
+def coerce_numeric(t: DataFrame, h: DataFrame, p: DataFrame) -> DataFrame:
     """Numeric columns of enriched lines as doubles; missing or unparsable is 0.
 
     hh_size and children are parsed from stripped text (so '5+' is 0);
     spend, units, week_num and year are cast, NULL becoming 0.
     """
-
-    def number(c: str):
-        if c in _TEXT_NUMERIC:
-            return text_to_number(F.col(c))
-        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-
-    return enriched.select(*S.LINE_ID, *[number(c).alias(c) for c in S.NUMERIC])
+    return clean_lines(t, h, p).select(*S.LINE_ID, *S.NUMERIC)
 
 
 _NUMBER_RE_SQL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -67,9 +114,9 @@ def coerce_numeric_sql(enriched_sql: str) -> str:
     return f"SELECT basket_num, hshd_num, product_num, {cols} FROM ({enriched_sql})"
 
 
-def normalize_categories(enriched: DataFrame) -> DataFrame:
+def normalize_categories(t: DataFrame, h: DataFrame, p: DataFrame) -> DataFrame:
     """The ten categorical columns as stripped labels; NULL becomes 'None'."""
-    return enriched.select(*S.LINE_ID, *[category_label(F.col(c)).alias(c) for c in S.CATEGORICAL])
+    return clean_lines(t, h, p).select(*S.LINE_ID, *S.CATEGORICAL)
 
 
 def normalize_categories_sql(enriched_sql: str) -> str:

@@ -118,7 +118,7 @@ def household_dashboard_lookup(spark: SparkSession, root: str, hshd_num: int | N
     key = default_household(spark, root) if hshd_num is None else hshd_num
     rows = enrich.household_dashboard_lookup(t.transactions, t.households, t.products, key)
     out = f"{workspace(spark, root, 'household_dashboard_lookup')}/{key}"
-    write_json_lines(rows.coalesce(1), out)
+    write_json_lines(rows, out)
     return rows
 
 
@@ -135,11 +135,13 @@ def display_clean_households(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.coerce_numeric(enriched_lines(spark, root))
+    t = _t(spark, root)
+    return cleaning.coerce_numeric(t.transactions, t.households, t.products)
 
 
 def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.normalize_categories(enriched_lines(spark, root))
+    t = _t(spark, root)
+    return cleaning.normalize_categories(t.transactions, t.households, t.products)
 
 
 def category_modes(spark: SparkSession, root: str) -> DataFrame:
