@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import WEEK_START_SQL, week_start_date
 from basketlens.functions.numeric import ratio
 from basketlens.functions.quantile import approx_quantile, exact_quantile
-from basketlens.functions.text import display_text
 
 MONEY = "decimal(38,2)"
 

@@ -200,3 +200,54 @@ SELECT rtrim(p.brand_ty, ' ') AS brand_ty, rtrim(p.natural_organic_flag, ' ') AS
 FROM transactions t JOIN products p ON t.product_num = p.product_num
 GROUP BY 1, 2
 """
+
+
+# Label of a store region whose text is missing, blank or the 'null' token.
+UNKNOWN_REGION = "UNKNOWN"
+
+
+def store_region(c):
+    """Store region text stripped of white space and upper-cased; missing is 'UNKNOWN'."""
+    from basketlens.functions.text import NULL_TOKEN, strip_ws
+
+    s = F.upper(strip_ws(c))
+    return F.when(s.isNull() | (s == F.lit("")) | (s == F.lit(NULL_TOKEN.upper())), F.lit(UNKNOWN_REGION)).otherwise(s)
+
+
+def store_region_spend(t: DataFrame) -> DataFrame:
+    """Spend, units, lines and distinct baskets per store region and year.
+
+    Region text is normalised (white space stripped, case folded, missing as
+    'UNKNOWN') so the tills' spelling drift does not split a region.  The
+    distinct basket count is a two-level aggregation: (region, year, basket)
+    first, with map-side partial aggregation, then per (region, year).
+    """
+    lines = t.select(store_region(F.col("store_r")).alias("store_region"), "year", "basket_num", "spend", "units")
+    per_basket = lines.groupBy("store_region", "year", "basket_num").agg(
+        F.sum("spend").alias("spend"), F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")
+    )
+    return (
+        per_basket.groupBy("store_region", "year")
+        .agg(
+            F.sum("spend").cast(MONEY).alias("total_spend"),
+            F.sum("units").alias("total_units"),
+            F.sum("lines").alias("lines"),
+            F.count("basket_num").alias("baskets"),
+        )
+        .orderBy("store_region", F.col("year").asc_nulls_first())
+    )
+
+
+def _store_region_sql() -> str:
+    from basketlens.functions.text import WHITE_SPACE_SQL
+
+    region = f"upper(trim(store_r, {WHITE_SPACE_SQL}))"
+    return f"""
+SELECT CASE WHEN {region} IS NULL OR {region} = '' OR {region} = 'NULL' THEN 'UNKNOWN' ELSE {region} END AS store_region,
+       year, CAST(sum(spend) AS DECIMAL(38,2)) AS total_spend, CAST(sum(units) AS BIGINT) AS total_units,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT basket_num) AS BIGINT) AS baskets
+FROM transactions GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""
+
+
+STORE_REGION_SPEND_SQL = _store_region_sql()

@@ -285,3 +285,7 @@ LEFT JOIN ({customers.RETENTION_ANALYSIS_SQL}) r ON k.hshd_num = r.hshd_num
 
 
 HOUSEHOLD_SUMMARY_SQL = _summary_sql()
+
+
+def store_region_spend(spark: SparkSession, root: str) -> DataFrame:
+    return sales.store_region_spend(_t(spark, root).transactions)
