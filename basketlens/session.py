@@ -1,8 +1,9 @@
 """Where jobs keep what they write.
 
 Jobs write tables, models, logs and streaming progress under the shared
-folder the cluster names in ``spark.checkpoint.dir``; the setting is read
-from the session, never invented here.  Each input folder gets its own
+folder the cluster names in ``spark.checkpoint.dir`` (or the session's
+checkpoint folder); the setting is read from the session, never invented
+here.  Each input folder gets its own
 sub-folder so runs over different data do not mix.
 """
 
@@ -17,7 +18,9 @@ APP_FOLDER = "basketlens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder: the ``spark.checkpoint.dir`` setting,
+    or the folder given to ``SparkContext.setCheckpointDir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -23,8 +23,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketlens-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
