@@ -109,6 +109,18 @@ def household_history_layout(t: DataFrame, h: DataFrame, p: DataFrame) -> DataFr
     )
 
 
+def lookup_exported_history(history: DataFrame, hshd_num: int) -> DataFrame:
+    """One household's lines from the exported history, in lookup order.
+
+    ``history`` is the written export; the key filter reaches the Parquet
+    reader, whose row-group statistics skip every file and row group whose
+    household range excludes the key.
+    """
+    return history.where(F.col("hshd_num") == F.lit(hshd_num)).orderBy(
+        *[F.col(c).asc_nulls_first() for c in S.LOOKUP_SORT]
+    )
+
+
 HOUSEHOLD_HISTORY_SQL = _HISTORY_SQL
 
 

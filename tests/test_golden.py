@@ -121,3 +121,15 @@ def test_quality_report(spark, root):
         "null_spend": 1, "negative_spend": 1, "zero_spend": 0, "null_units": 1, "null_household": 0,
         "unknown_household": 1, "unknown_product": 1, "null_week": 0, "repeated_line": 1,
     }
+
+
+def test_history_export_restricted_to_a_household_equals_its_lookup(spark, data_dir):
+    from oracle import compare, rows_of
+    from basketlens.operators.enrich import lookup_exported_history
+
+    root = f"{data_dir}/odd"
+    exported = jobs.household_history_export(spark, root)
+    for key in (jobs.default_household(spark, root), 1000000):
+        compare(rows_of(lookup_exported_history(exported, key)), rows_of(jobs.household_transactions(spark, root, key)))
+    plan = lookup_exported_history(exported, 1000000)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(hshd_num,1000000)" in plan
