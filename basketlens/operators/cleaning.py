@@ -124,32 +124,42 @@ def normalize_categories_sql(enriched_sql: str) -> str:
     return f"SELECT basket_num, hshd_num, product_num, {cols} FROM ({enriched_sql})"
 
 
+def label_counts(normalized: DataFrame) -> DataFrame:
+    """Rows per (column_name, value) of the ten categorical columns.
+
+    One pass: the lines are unpivoted and counted with a map-side partial
+    aggregation, so only one row per distinct label and column leaves each
+    task.  Modes, codes and the model's label lists all derive from this
+    small table.
+    """
+    long = normalized.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in S.CATEGORICAL])
+        )
+    )
+    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def modes_from_counts(counts: DataFrame) -> DataFrame:
+    """Most frequent label per column (ties to the smallest) and its 'null' replacements."""
+    order = Window.partitionBy("column_name").orderBy(F.col("lines").desc(), F.col("value").asc())
+    top = (
+        counts.withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") == 1)
+        .select("column_name", F.col("value").alias("mode_value"))
+    )
+    nulls = counts.where(F.col("value") == F.lit(NULL_TOKEN)).select("column_name", F.col("lines").alias("_nulls"))
+    replaced = F.when(F.col("mode_value") == F.lit(NULL_TOKEN), F.lit(0)).otherwise(F.coalesce(F.col("_nulls"), F.lit(0)))
+    return top.join(nulls, "column_name", "left").select("column_name", "mode_value", replaced.cast("bigint").alias("replaced_lines"))
+
+
 def category_modes(normalized: DataFrame) -> DataFrame:
     """Most frequent label per categorical column and how many 'null' it replaces.
 
-    One aggregation pass computes all ten modes; each column's buffer holds
-    one counter per distinct label, which the catalogue bounds.  Ties go to
-    the smallest label.
+    Computed from :func:`label_counts`, one pass over the lines; 'null',
+    'None' and '' are ordinary candidates.
     """
-    aggs = []
-    for c in S.CATEGORICAL:
-        aggs.append(F.mode(c, True).alias(f"{c}__mode"))
-        aggs.append(F.count_if(F.col(c) == F.lit(NULL_TOKEN)).alias(f"{c}__null"))
-    one = normalized.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__mode").alias("mode_value"),
-                F.when(F.col(f"{c}__mode") == F.lit(NULL_TOKEN), F.lit(0))
-                .otherwise(F.col(f"{c}__null"))
-                .cast("bigint")
-                .alias("replaced_lines"),
-            )
-            for c in S.CATEGORICAL
-        ]
-    )
-    return one.select(F.inline(rows))
+    return modes_from_counts(label_counts(normalized))
 
 
 def _modes_body(rel: str) -> str:
@@ -179,26 +189,23 @@ def impute_modes(normalized: DataFrame, modes: dict[str, str]) -> DataFrame:
     )
 
 
-def collect_modes(modes: DataFrame) -> dict[str, str]:
-    """The ten modes as a dict (ten values reach the driver)."""
-    return {r["column_name"]: r["mode_value"] for r in modes.collect()}
+def category_codes(normalized: DataFrame) -> DataFrame:
+    """Code of each label, after 'null' imputation, by its sorted position within its column.
 
-
-def category_codes(imputed: DataFrame) -> DataFrame:
-    """Code of each label by its sorted position within its column, with line counts.
-
-    The lines are unpivoted to (column_name, value) and aggregated with a
-    map-side partial count; only the distinct labels reach the window that
-    numbers them.
+    Everything after the single counting pass runs on the small label-count
+    table: 'null' counts move to the column's mode, and a window per column
+    numbers the distinct labels.
     """
-    long = imputed.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in S.CATEGORICAL])
-        )
+    counts = label_counts(normalized)
+    modes = F.broadcast(modes_from_counts(counts).select("column_name", "mode_value"))
+    imputed = counts.join(modes, "column_name").select(
+        "column_name",
+        F.when(F.col("value") == F.lit(NULL_TOKEN), F.col("mode_value")).otherwise(F.col("value")).alias("value"),
+        "lines",
     )
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+    merged = imputed.groupBy("column_name", "value").agg(F.sum("lines").alias("lines"))
     order = Window.partitionBy("column_name").orderBy("value")
-    return counts.select(
+    return merged.select(
         "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code"), "lines"
     )
 

@@ -149,10 +149,7 @@ def category_modes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Codes of the labels; the cleaned lines are written once for the two passes."""
-    normalized = materialize(normalize_categories(spark, root), workspace(spark, root, "category_labels"))
-    modes = cleaning.collect_modes(cleaning.category_modes(normalized))
-    return cleaning.category_codes(cleaning.impute_modes(normalized, modes))
+    return cleaning.category_codes(normalize_categories(spark, root))
 
 
 def week_start_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,27 @@ def test_misra_gries_bounds(spark):
     for key, count in exact.items():
         e = est.get(key, 0)
         assert count - total / (k + 1) - 1e-9 <= e <= count
+
+
+def _labels(spark, commodity, marital):
+    from basketlens import schema as S
+
+    rows = []
+    for i, (c, m) in enumerate(zip(commodity, marital)):
+        values = {col: "x" for col in S.CATEGORICAL}
+        values.update(commodity=c, marital=m)
+        rows.append((i, 1, 1, *[values[col] for col in S.CATEGORICAL]))
+    return spark.createDataFrame(rows, ", ".join(["basket_num bigint", "hshd_num bigint", "product_num bigint"] + [f"{c} string" for c in S.CATEGORICAL]))
+
+
+def test_modes_break_ties_to_the_smallest_and_keep_a_null_mode(spark):
+    from basketlens.operators.cleaning import category_codes, category_modes
+
+    df = _labels(spark, ["b", "b", "a", "a", "null"], ["null", "null", "a", "None", ""])
+    modes = {r["column_name"]: (r["mode_value"], r["replaced_lines"]) for r in category_modes(df).collect()}
+    assert modes["commodity"] == ("a", 1)
+    assert modes["marital"] == ("null", 0)
+    codes = {(r["column_name"], r["value"]): (r["code"], r["lines"]) for r in category_codes(df).collect()}
+    assert codes[("commodity", "a")] == (0, 3) and codes[("commodity", "b")] == (1, 2)
+    assert ("commodity", "null") not in codes
+    assert [codes[("marital", v)][0] for v in ("", "None", "a", "null")] == [0, 1, 2, 3]
