@@ -40,26 +40,34 @@ CHART_TOTAL = {
 }
 
 
-def year_and_week_totals(t: DataFrame) -> tuple[DataFrame, DataFrame]:
-    both = t.groupingSets([["year"], ["week_num"]], "year", "week_num").agg(
+def year_and_week_sets(t: DataFrame) -> DataFrame:
+    """Year totals and week totals from one pass over the lines, tagged by grouping id."""
+    return t.groupingSets([["year"], ["week_num"]], "year", "week_num").agg(
         F.sum("spend").cast(MONEY).alias("total_spend"), F.grouping_id().alias("gid")
     )
+
+
+def year_and_week_totals(both: DataFrame) -> tuple[DataFrame, DataFrame]:
     # grouping_id bit 1 is year, bit 0 is week_num; a set of one key leaves the other bit on.
     by_year = both.where(F.col("gid") == 1).select("year", "total_spend")
     by_week = both.where(F.col("gid") == 2).select("week_num", "total_spend")
     return by_year, by_week
 
 
-def department_and_brand_units(t: DataFrame, p: DataFrame) -> tuple[DataFrame, DataFrame]:
+def department_and_brand_sets(t: DataFrame, p: DataFrame) -> DataFrame:
+    """Department and brand/flag unit totals from one join of per-product units."""
     per_product = t.groupBy("product_num").agg(F.sum("units").alias("units"))
     attrs = p.select(
         "product_num",
         *[rtrim_spaces(F.col(c)).alias(c) for c in ("department", "brand_ty", "natural_organic_flag")],
     )
     joined = per_product.join(attrs, "product_num")
-    both = joined.groupingSets(
+    return joined.groupingSets(
         [["department"], ["brand_ty", "natural_organic_flag"]], "department", "brand_ty", "natural_organic_flag"
     ).agg(F.sum("units").alias("total_units"), F.grouping_id().alias("gid"))
+
+
+def department_and_brand_units(both: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_department = both.where(F.col("gid") == 3).select("department", "total_units")
     by_brand = both.where(F.col("gid") == 4).select("brand_ty", "natural_organic_flag", "total_units")
     return by_department, by_brand
@@ -75,10 +83,13 @@ def chart_tables(spark: SparkSession, root: str, base: str) -> dict[str, DataFra
         "spend_by_income": sales.spend_by_income(demo),
         "spend_by_children": sales.spend_by_children(demo),
     }
-    by_year, by_week = year_and_week_totals(t)
+    # Each grouping-sets result is tiny (one row per group) and feeds two charts: write it once.
+    by_year, by_week = year_and_week_totals(materialize(year_and_week_sets(t), f"{base}/_year_week"))
     charts["spend_by_year"] = by_year.orderBy(F.col("year").asc_nulls_first())
     charts["spend_by_week"] = by_week.orderBy(F.col("week_num").asc_nulls_first())
-    by_department, by_brand = department_and_brand_units(t, p)
+    by_department, by_brand = department_and_brand_units(
+        materialize(department_and_brand_sets(t, p), f"{base}/_department_brand")
+    )
     charts["units_by_department"] = by_department.orderBy(F.col("total_units").desc_nulls_last())
     charts["units_by_brand_organic"] = by_brand
     charts["top_product_pairs"] = baskets.top_product_pairs(t)
