@@ -104,3 +104,77 @@ def approx_top_product_pairs(t: DataFrame, k: int = 20, counters: int = 2000) ->
         .orderBy(F.col("pair_count").desc(), "product_a", "product_b")
         .limit(k)
     )
+
+
+def commodity_basket_lift(t: DataFrame, p: DataFrame) -> DataFrame:
+    """Support, confidence and lift of commodity pairs over distinct baskets.
+
+    A basket holds a commodity when one of its lines names a product of that
+    commodity (stripped label; unknown products and missing commodities are
+    left out).  For commodities a < b: baskets = baskets holding both,
+    support = baskets / all baskets with a commodity, confidence_a_b =
+    baskets / baskets holding a (and b-to-a likewise), lift = support /
+    (support_a · support_b).  Commodities are few, so the per-commodity
+    counts are a small table; the pair count is a self-join of distinct
+    (basket, commodity) rows on the basket.
+    """
+    from basketlens.functions.text import strip_ws
+
+    commodity = p.select("product_num", strip_ws(F.col("commodity")).alias("commodity")).where(
+        F.col("commodity").isNotNull()
+    )
+    held = (
+        t.select("basket_num", "product_num")
+        .where(F.col("basket_num").isNotNull())
+        .join(commodity, "product_num")
+        .select("basket_num", "commodity")
+        .distinct()
+    )
+    per_commodity = held.groupBy("commodity").agg(F.count(F.lit(1)).alias("n"))
+    all_baskets = held.agg(F.count_distinct("basket_num").alias("total"))
+    a, b = held.alias("a"), held.alias("b")
+    pairs = (
+        a.join(b, (F.col("a.basket_num") == F.col("b.basket_num")) & (F.col("a.commodity") < F.col("b.commodity")))
+        .groupBy(F.col("a.commodity").alias("commodity_a"), F.col("b.commodity").alias("commodity_b"))
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    na = per_commodity.select(F.col("commodity").alias("commodity_a"), F.col("n").alias("n_a"))
+    nb = per_commodity.select(F.col("commodity").alias("commodity_b"), F.col("n").alias("n_b"))
+    n = F.col("baskets").cast("double")
+    total = F.col("total").cast("double")
+    return (
+        pairs.join(na, "commodity_a")
+        .join(nb, "commodity_b")
+        .crossJoin(F.broadcast(all_baskets))
+        .select(
+            "commodity_a",
+            "commodity_b",
+            "baskets",
+            (n / total).alias("support"),
+            (n / F.col("n_a")).alias("confidence_a_b"),
+            (n / F.col("n_b")).alias("confidence_b_a"),
+            (n * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+        )
+    )
+
+
+def _commodity_lift_sql() -> str:
+    from basketlens.functions.text import WHITE_SPACE_SQL
+
+    return f"""
+WITH held AS (
+  SELECT DISTINCT t.basket_num, trim(p.commodity, {WHITE_SPACE_SQL}) AS commodity
+  FROM transactions t JOIN products p ON t.product_num = p.product_num
+  WHERE t.basket_num IS NOT NULL AND p.commodity IS NOT NULL),
+n AS (SELECT commodity, count(*) AS n FROM held GROUP BY 1),
+tot AS (SELECT count(DISTINCT basket_num) AS total FROM held),
+pairs AS (SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, count(*) AS baskets
+          FROM held a JOIN held b ON a.basket_num = b.basket_num AND a.commodity < b.commodity GROUP BY 1, 2)
+SELECT commodity_a, commodity_b, CAST(baskets AS BIGINT) AS baskets,
+       baskets / total AS support, baskets / na.n AS confidence_a_b, baskets / nb.n AS confidence_b_a,
+       baskets * total / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM pairs JOIN n na ON na.commodity = commodity_a JOIN n nb ON nb.commodity = commodity_b, tot
+"""
+
+
+COMMODITY_BASKET_LIFT_SQL = _commodity_lift_sql()

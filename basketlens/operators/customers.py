@@ -298,3 +298,44 @@ def _profiles_sql() -> str:
 
 
 AT_RISK_HOUSEHOLD_PROFILES_SQL = _profiles_sql()
+
+
+def household_spend_trend(t: DataFrame) -> DataFrame:
+    """Weekly spend per household with its rolling 4-week mean.
+
+    Lines are first summed per (household, week start date), so the window
+    runs over at most one row per household and week (the store card
+    included).  rolling_4wk_mean = spend of the current and three previous
+    calendar weeks divided by 4, weeks without purchases counting as 0, so a
+    falling value marks a household buying less.  Lines without a week date
+    are left out.
+    """
+    from pyspark.sql import Window
+
+    weekly = (
+        _lines_by_household(t)
+        .where(F.col("week_date").isNotNull())
+        .groupBy("hshd_num", "week_date")
+        .agg(F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("week_spend"), F.count(F.lit(1)).alias("lines"))
+    )
+    day = F.unix_date(F.col("week_date"))
+    window = Window.partitionBy("hshd_num").orderBy(day).rangeBetween(-21, 0)
+    return weekly.select(
+        "hshd_num",
+        "week_date",
+        "week_spend",
+        "lines",
+        (F.sum(F.col("week_spend").cast("double")).over(window) / 4.0).alias("rolling_4wk_mean"),
+    )
+
+
+HOUSEHOLD_SPEND_TREND_SQL = f"""
+WITH w AS (
+  SELECT hshd_num, d AS week_date, CAST(coalesce(sum(spend), 0) AS DECIMAL(38,2)) AS week_spend, CAST(count(*) AS BIGINT) AS lines
+  FROM (SELECT hshd_num, spend, {_WEEK_DATE_SQL} AS d FROM transactions WHERE hshd_num IS NOT NULL)
+  WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT hshd_num, week_date, week_spend, lines,
+       sum(CAST(week_spend AS DOUBLE)) OVER (PARTITION BY hshd_num ORDER BY week_date
+            RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW) / 4.0 AS rolling_4wk_mean
+FROM w
+"""

@@ -286,3 +286,12 @@ HOUSEHOLD_SUMMARY_SQL = _summary_sql()
 
 def store_region_spend(spark: SparkSession, root: str) -> DataFrame:
     return sales.store_region_spend(_t(spark, root).transactions)
+
+
+def commodity_basket_lift(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.commodity_basket_lift(t.transactions, t.products)
+
+
+def household_spend_trend(spark: SparkSession, root: str) -> DataFrame:
+    return customers.household_spend_trend(_t(spark, root).transactions)
