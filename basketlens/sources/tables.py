@@ -83,3 +83,9 @@ def load_tables(spark: SparkSession, source_root: str, target_root: str) -> Data
         typed.write.mode("overwrite").parquet(out)
         counts.append((name, spark.read.schema(declared).parquet(out).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Rows per source table, every row counted.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}" for name in S.SCHEMAS
+)
