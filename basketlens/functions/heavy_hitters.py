@@ -19,14 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(summary: pd.DataFrame, weight: str, k: int) -> pd.DataFrame:
-    if len(summary) <= k:
-        return summary
-    cut = np.partition(summary[weight].to_numpy(), len(summary) - (k + 1))[len(summary) - (k + 1)]
-    out = summary.assign(**{weight: summary[weight] - cut})
-    return out[out[weight] > 0]
-
-
 def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int) -> DataFrame:
     """Approximate weight per key, summarised per task and summed.
 
@@ -35,12 +27,22 @@ def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int) -> DataFram
     """
     schema = df.select(*keys, weight).schema
 
+    # The task function refers only to numpy, pandas and its own arguments, so
+    # it is shipped whole to the Python workers and needs no package there.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def prune(summary: pd.DataFrame) -> pd.DataFrame:
+            if len(summary) <= k:
+                return summary
+            values = summary[weight].to_numpy()
+            cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
+            out = summary.assign(**{weight: summary[weight] - cut})
+            return out[out[weight] > 0]
+
         summary = pd.DataFrame({c: pd.Series(dtype="int64") for c in (*keys, weight)})
         for batch in batches:
             merged = pd.concat([summary, batch[[*keys, weight]]], ignore_index=True)
             merged = merged.groupby(keys, as_index=False, sort=False)[weight].sum()
-            summary = _prune(merged, weight, k)
+            summary = prune(merged)
         yield summary
 
     partial = df.select(*keys, weight).mapInPandas(summarize, schema)
