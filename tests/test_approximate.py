@@ -49,3 +49,25 @@ def test_approx_top_pairs_bounds(spark, root):
             assert pair in reported
     counts = [r[2] for r in got]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_python_task_code_needs_no_package_on_workers(data_dir, tmp_path):
+    """The Arrow task function must run where only the driver can import basketlens."""
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run.py"
+    script.write_text(textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        from basketlens.plans import jobs
+        print("rows", len(jobs.approx_top_product_pairs(spark, {data_dir + '/sf0.001'!r}).collect()))
+    """))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert "rows 20" in out.stdout, out.stderr[-2000:]
