@@ -1,12 +1,12 @@
 """Mergeable Misra-Gries summaries for weighted heavy hitters.
 
-Each task keeps at most ``k`` counters.  A batch of weighted items is first
-aggregated exactly, merged into the counters, and, when more than ``k``
-survive, every counter is lowered by the (k+1)-th largest value and the
+Each task keeps at most ``k`` counters between merges.  Buffered weighted
+items are aggregated exactly, merged into the counters, and, when more than
+``k`` survive, every counter is lowered by the (k+1)-th largest value and the
 non-positive ones dropped.  Every estimate is then at most the true weight
 and at least the true weight minus W/(k+1), W being the task's total weight;
 summing per-task summaries keeps both bounds with W the grand total.
-Memory per task is O(k + batch), independent of the number of distinct items.
+Memory per task is O(k + buffer), independent of the number of distinct items.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int) -> DataFrame:
+def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int, buffer_rows: int = 100_000) -> DataFrame:
     """Approximate weight per key, summarised per task and summed.
 
     ``df`` holds the keys and a positive integer ``weight``.  The result has
-    one row per surviving key with its estimated total weight.
+    one row per surviving key with its estimated total weight.  Input batches
+    are buffered up to ``buffer_rows`` rows between merges; the bound holds
+    for any merge schedule, since every prune removes at least (k+1) times
+    the amount it lowers each counter by.
     """
     schema = df.select(*keys, weight).schema
 
@@ -38,12 +41,18 @@ def misra_gries(df: DataFrame, keys: list[str], weight: str, k: int) -> DataFram
             out = summary.assign(**{weight: summary[weight] - cut})
             return out[out[weight] > 0]
 
+        def merge(summary: pd.DataFrame, pending: list) -> pd.DataFrame:
+            merged = pd.concat([summary, *pending], ignore_index=True)
+            return prune(merged.groupby(keys, as_index=False, sort=False)[weight].sum())
+
         summary = pd.DataFrame({c: pd.Series(dtype="int64") for c in (*keys, weight)})
+        pending, rows = [], 0
         for batch in batches:
-            merged = pd.concat([summary, batch[[*keys, weight]]], ignore_index=True)
-            merged = merged.groupby(keys, as_index=False, sort=False)[weight].sum()
-            summary = prune(merged)
-        yield summary
+            pending.append(batch[[*keys, weight]])
+            rows += len(batch)
+            if rows >= buffer_rows:
+                summary, pending, rows = merge(summary, pending), [], 0
+        yield merge(summary, pending)
 
     partial = df.select(*keys, weight).mapInPandas(summarize, schema)
     return partial.groupBy(*keys).agg(F.sum(weight).alias(weight))

@@ -95,10 +95,11 @@ def test_misra_gries_bounds(spark):
     total = sum(exact.values())
     df = spark.createDataFrame(items, "k long, w long").repartition(5)
     k = 50
-    est = {r["k"]: r["w"] for r in misra_gries(df, ["k"], "w", k).collect()}
-    for key, count in exact.items():
-        e = est.get(key, 0)
-        assert count - total / (k + 1) - 1e-9 <= e <= count
+    for buffer_rows in (500, 100_000):  # many merges, and one merge per task
+        est = {r["k"]: r["w"] for r in misra_gries(df, ["k"], "w", k, buffer_rows).collect()}
+        for key, count in exact.items():
+            e = est.get(key, 0)
+            assert count - total / (k + 1) - 1e-9 <= e <= count
 
 
 def _labels(spark, commodity, marital):
