@@ -107,13 +107,19 @@ def default_household(spark: SparkSession, root: str) -> int | None:
 
 
 def household_transactions(spark: SparkSession, root: str, hshd_num: int | None = None) -> DataFrame:
+    """One household's joined, sorted lines; without a number, the smallest household's."""
     t = _t(spark, root)
     key = default_household(spark, root) if hshd_num is None else hshd_num
     return enrich.household_transactions(t.transactions, t.households, t.products, key)
 
 
 def household_dashboard_lookup(spark: SparkSession, root: str, hshd_num: int | None = None) -> DataFrame:
-    """Cleaned lookup rows; also written as JSON lines with explicit nulls."""
+    """Cleaned lookup rows, also written as JSON lines with explicit nulls.
+
+    Without a number the smallest household's rows are shown; the JSON goes
+    to ``<workspace>/household_dashboard_lookup/<hshd_num>``, one part per
+    sorted range, in row order.
+    """
     t = _t(spark, root)
     key = default_household(spark, root) if hshd_num is None else hshd_num
     rows = enrich.household_dashboard_lookup(t.transactions, t.households, t.products, key)
