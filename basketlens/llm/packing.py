@@ -121,7 +121,7 @@ def pack(
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = TextEncoder(tokenizer_dir), end_id.to_bytes(4, "little")
+        encode, end = TextEncoder.of_worker(tokenizer_dir), end_id.to_bytes(4, "little")
         block: list[tuple[int | None, bytes]] = []
         held, following = 0, TaskContext.get().partitionId() << 36
         for batch in batches:

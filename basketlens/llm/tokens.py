@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 
 import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Cached chunks are forgotten when they reach this many characters or chunks.
-CACHE_CHARS, CACHE_CHUNKS = 12_000_000, 700_000
+CACHE_CHARS, CACHE_CHUNKS = 8_000_000, 400_000
 
 # How the byte-level vocabulary splits a text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -46,25 +45,44 @@ class TextEncoder:
     byte-level BPE vocabulary.
     """
 
+    @classmethod
+    def of_worker(cls, folder: str | None = None) -> TextEncoder:
+        """The encoder of this Python process, which keeps it for its later tasks."""
+        if getattr(cls, "kept", (None,))[0] != (folder,):
+            cls.kept = (folder,), cls(folder)
+        return cls.kept[1]
+
     def __init__(self, folder: str | None = None, file: str = TOKENIZER_FILE):
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self.merge = tokenizer.model.tokenize
         self.letters = _byte_letters()
+        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
         self.chars = 0
 
     def _word(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.letters)
-        return struct.pack(f"<{len(found := self.merge(letters))}I", *[t.id for t in found])
+        return b"".join([self.packed[t.id] for t in self.merge(letters)])
+
+    def _after_letters(self, word: str) -> bytes:
+        """Ids of a word that doesn't start with a space: mostly punctuation or a line's first word."""
+        if (ids := self.inner.get(word)) is None:
+            ids = self.inner[word] = self._word(word)
+            self.chars += len(word)
+        return ids
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk and the space before it."""
         if (ids := self.known.get(chunk)) is None:
             if chunk.isalpha():
-                ids = self._word(f" {chunk}")
+                ids = b"".join([self.packed[t.id] for t in self.merge(f"\u0120{chunk}")]) if chunk.isascii() else self._word(f" {chunk}")
+            elif chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
+                ids = self._chunk(chunk[:-1]) + self._after_letters(chunk[-1])
             else:
                 first, *rest = _WORDS.findall(f" {chunk}")
-                ids = (self._chunk(first[1:]) if first[1:].isalpha() else self._word(first)) + b"".join(map(self._word, rest))
+                start = self._chunk(first[1:]) if first[1:].isalpha() else self._word(first)
+                ids = start + b"".join(map(self._after_letters, rest))
             self.known[chunk] = ids
             self.chars += len(chunk)
         return ids
@@ -73,10 +91,10 @@ class TextEncoder:
         """Ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
-        if self.chars > CACHE_CHARS or len(self.known) > CACHE_CHUNKS:
-            self.known, self.chars = {}, 0
+        if self.chars > CACHE_CHARS or len(self.known) + len(self.inner) > CACHE_CHUNKS:
+            self.known, self.inner, self.chars = {}, {}, 0
         first, *rest = _chunks(text)
         ids = list(map(self.known.get, rest))
         if None in ids:
             ids = [self._chunk(c) if i is None else i for c, i in zip(rest, ids)]
-        return b"".join([*map(self._word, _WORDS.findall(first)), *ids])
+        return b"".join([*map(self._after_letters, _WORDS.findall(first)), *ids])

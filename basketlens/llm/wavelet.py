@@ -150,7 +150,7 @@ def write_tokens(
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = TextEncoder(tokenizer_dir), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encode, end, part = TextEncoder.of_worker(tokenizer_dir), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         names: list[int | None] = []
         held: list[bytes] = []
         start = size = 0
