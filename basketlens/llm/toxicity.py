@@ -14,7 +14,7 @@ import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -153,8 +153,8 @@ class ExampleIndex:
         return (sum(s * r for s, r in rates) + prior * self.base) / (sum(s for s, _ in rates) + prior), near
 
 
-def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """``doc_id``, ``score`` and ``evidence`` of each row of ``docs``, from its whole text.
+def toxicity_scorer(examples: DataFrame, neighbours: int = NEIGHBOURS) -> Callable[[str], F.Column]:
+    """A function from a text column to its ``score`` and ``evidence``, by the whole text.
 
     ``examples`` has ``doc_id``, ``toxic`` (0 or 1) and ``text``, and is small enough
     for one machine.  A text without any telling word, such as a null or empty one,
@@ -178,22 +178,16 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGH
     rows = [(r[0], r[1], tuple(r[2]), tuple(r[3])) for r in vectors.collect()]
     index = ExampleIndex(sorted(rows), len(terms))
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [index.score(*weights(t.as_py(), terms, place), neighbours) for t in batch.column(1)]
-            evidence = [[{"doc_id": int(index.ids[i]), "similarity": s} for s, i in near] for _, near in found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([f[0] for f in found], pa.float64()),
-                    pa.array(evidence, pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))),
-                ],
-                ["doc_id", "score", "evidence"],
-            )
+    @F.arrow_udf("score double, evidence array<struct<doc_id: bigint, similarity: double>>")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [index.score(*weights(t.as_py(), terms, place), neighbours) for t in texts]
+        evidence = [[{"doc_id": int(index.ids[i]), "similarity": s} for s, i in near] for _, near in found]
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))
+        return pa.StructArray.from_arrays(
+            [pa.array([f[0] for f in found], pa.float64()), pa.array(evidence, kind)], ["score", "evidence"]
+        )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        task, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, similarity: double>>"
-    )
+    return score
 
 
 def held_out() -> F.Column:
@@ -201,10 +195,20 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def fitted_scorer(spark: SparkSession, root: str, docs: DataFrame) -> Callable[[str], F.Column]:
+    """The scorer that the labels of a folder give over ``docs``."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return toxicity_scorer(choose_examples(labels.where(~held_out()), docs))
+
+
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document."""
-    docs, labels = documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    examples = choose_examples(labels.where(~held_out()), docs)
-    return score_toxicity(docs, examples).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    docs = documents(spark, root)
+    scored = docs.select("doc_id", fitted_scorer(spark, root, docs)("text").alias("found"))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.evidence",
     )
