@@ -9,8 +9,9 @@ import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Cached chunks are forgotten when they reach this many characters or chunks.
-CACHE_CHARS, CACHE_CHUNKS = 8_000_000, 400_000
+#: New chunks gather until they reach this many characters or chunks; then those that
+#: gathered before them are forgotten.
+CACHE_CHARS, CACHE_CHUNKS = 8_000_000, 350_000
 
 # How the byte-level vocabulary splits a text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -58,6 +59,7 @@ class TextEncoder:
         self.letters = _byte_letters()
         self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.inner: dict[str, bytes] = {}
         self.chars = 0
 
@@ -75,7 +77,9 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk and the space before it."""
         if (ids := self.known.get(chunk)) is None:
-            if chunk.isalpha():
+            if (ids := self.older.get(chunk)) is not None:
+                pass
+            elif chunk.isalpha():
                 ids = b"".join([self.packed[t.id] for t in self.merge(f"\u0120{chunk}")]) if chunk.isascii() else self._word(f" {chunk}")
             elif chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
                 ids = self._chunk(chunk[:-1]) + self._after_letters(chunk[-1])
@@ -92,7 +96,7 @@ class TextEncoder:
         if not text:
             return b""
         if self.chars > CACHE_CHARS or len(self.known) + len(self.inner) > CACHE_CHUNKS:
-            self.known, self.inner, self.chars = {}, {}, 0
+            self.older, self.known, self.inner, self.chars = self.known, {}, {}, 0
         first, *rest = _chunks(text)
         ids = list(map(self.known.get, rest))
         if None in ids:

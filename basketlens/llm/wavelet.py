@@ -27,8 +27,8 @@ from basketlens.llm.tokens import TextEncoder
 
 END_ID = 2
 #: A shard is closed when it holds this many ids; a document lies in one shard.
-SHARD_TOKENS = 1 << 20
-BLOCK_BITS = 1 << 17
+SHARD_TOKENS = 1 << 18
+BLOCK_BITS = 1 << 16
 
 _HEAD = "<4sQQBI"
 _MAGIC = b"WVM1"
@@ -44,7 +44,7 @@ def build(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> by
     press = zstandard.ZstdCompressor(level=1).compress
     blocks, ones, zeros = [], [], []
     for bit in reversed(range(bits)):
-        plane = (level >> bit & 1).astype(bool)
+        plane = (level & level.dtype.type(1 << bit)) != 0
         starts = range(0, len(plane), BLOCK_BITS)
         ones += np.cumsum([0, *(np.count_nonzero(plane[s : s + BLOCK_BITS]) for s in starts)])[:-1].tolist()
         blocks += [press(np.packbits(plane[s : s + BLOCK_BITS]).tobytes()) for s in starts]
@@ -134,7 +134,7 @@ class Shard:
             bits = np.concatenate([self._block(plane, b) for b in range(self.per_plane)] or [np.zeros(0, bool)])
             above = np.empty_like(level)
             above[~bits] = level[: self.zeros[plane]]
-            above[bits] = level[self.zeros[plane] :] | (1 << (self.bits - 1 - plane))
+            above[bits] = level[self.zeros[plane] :] | level.dtype.type(1 << (self.bits - 1 - plane))
             level = above
         return level.astype("<u4")
 
