@@ -110,8 +110,8 @@ def commodity_basket_lift(t: DataFrame, p: DataFrame) -> DataFrame:
     """Support, confidence and lift of commodity pairs over distinct baskets.
 
     A basket holds a commodity when one of its lines names a product of that
-    commodity (stripped label; unknown products and missing commodities are
-    left out).  For commodities a < b: baskets = baskets holding both,
+    commodity (stripped label; unknown products and missing, blank or
+    ``'null'`` commodities are left out).  For commodities a < b: baskets = baskets holding both,
     support = baskets / all baskets with a commodity, confidence_a_b =
     baskets / baskets holding a (and b-to-a likewise), lift = support /
     (support_a · support_b).  Commodities are few, so the per-commodity
@@ -121,7 +121,7 @@ def commodity_basket_lift(t: DataFrame, p: DataFrame) -> DataFrame:
     from basketlens.functions.text import strip_ws
 
     commodity = p.select("product_num", strip_ws(F.col("commodity")).alias("commodity")).where(
-        F.col("commodity").isNotNull()
+        ~F.col("commodity").isin("", "null")
     )
     held = (
         t.select("basket_num", "product_num")
@@ -165,7 +165,7 @@ def _commodity_lift_sql() -> str:
 WITH held AS (
   SELECT DISTINCT t.basket_num, trim(p.commodity, {WHITE_SPACE_SQL}) AS commodity
   FROM transactions t JOIN products p ON t.product_num = p.product_num
-  WHERE t.basket_num IS NOT NULL AND p.commodity IS NOT NULL),
+  WHERE t.basket_num IS NOT NULL AND trim(p.commodity, {WHITE_SPACE_SQL}) NOT IN ('', 'null')),
 n AS (SELECT commodity, count(*) AS n FROM held GROUP BY 1),
 tot AS (SELECT count(DISTINCT basket_num) AS total FROM held),
 pairs AS (SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, count(*) AS baskets

@@ -56,28 +56,23 @@ def clean_lines(t: DataFrame, h: DataFrame, p: DataFrame) -> DataFrame:
     once per dimension record instead of once per line; a join miss then
     becomes the label 'None' or the number 0, exactly as cleaning after the
     join would give.  Only store_r and the line's own numbers are cleaned per
-    line.  A line's split side is a seeded hash of all its enriched values,
-    built from one hash per dimension record, so equal enriched rows always
-    land on the same side.
+    line.  A line's split side is a seeded hash of its keys, its
+    numeric features and its label, so equal feature rows always land on the same side.
     """
     households = h.select(
         "hshd_num",
         *[strip_ws(F.col(c)).alias(c) for c in _HOUSEHOLD_LABELS],
         *[text_to_number(F.col(c)).alias(c) for c in _TEXT_NUMERIC],
-        F.xxhash64(*[F.col(c) for c in S.HOUSEHOLDS.fieldNames()]).alias("_h_row"),
     )
     products = p.select(
         "product_num",
         *[strip_ws(F.col(c)).alias(c) for c in _PRODUCT_LABELS],
-        F.xxhash64(*[F.col(c) for c in S.PRODUCTS.fieldNames()]).alias("_p_row"),
     )
     joined = t.join(households, "hshd_num", "left").join(products, "product_num", "left")
     labels = {c: F.coalesce(F.col(c), F.lit(MISSING_LABEL)) for c in _HOUSEHOLD_LABELS + _PRODUCT_LABELS}
     labels["store_r"] = category_label(F.col("store_r"))
     numbers = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in S.NUMERIC}
-    row_hash = F.xxhash64(
-        F.lit(SPLIT_SEED), *[F.col(c) for c in S.TRANSACTION_COLUMNS], F.col("_h_row"), F.col("_p_row")
-    )
+    row_hash = F.xxhash64(F.lit(SPLIT_SEED), "basket_num", "hshd_num", "product_num", *[v for c, v in numbers.items() if c != "units"])
     return joined.select(
         *S.LINE_ID,
         *[labels[c].alias(c) for c in S.CATEGORICAL],

@@ -307,7 +307,8 @@ def household_spend_trend(t: DataFrame) -> DataFrame:
     runs over at most one row per household and week (the store card
     included).  rolling_4wk_mean = spend of the current and three previous
     calendar weeks divided by 4, weeks without purchases counting as 0, so a
-    falling value marks a household buying less.  Lines without a week date
+    falling value marks a household buying less.  Days before the year's first
+    Monday belong to the calendar week that began in December.  Lines without a week date
     are left out.
     """
     from pyspark.sql import Window
@@ -315,6 +316,7 @@ def household_spend_trend(t: DataFrame) -> DataFrame:
     weekly = (
         _lines_by_household(t)
         .where(F.col("week_date").isNotNull())
+        .withColumn("week_date", F.date_trunc("week", "week_date").cast("date"))
         .groupBy("hshd_num", "week_date")
         .agg(F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("week_spend"), F.count(F.lit(1)).alias("lines"))
     )
@@ -332,7 +334,7 @@ def household_spend_trend(t: DataFrame) -> DataFrame:
 HOUSEHOLD_SPEND_TREND_SQL = f"""
 WITH w AS (
   SELECT hshd_num, d AS week_date, CAST(coalesce(sum(spend), 0) AS DECIMAL(38,2)) AS week_spend, CAST(count(*) AS BIGINT) AS lines
-  FROM (SELECT hshd_num, spend, {_WEEK_DATE_SQL} AS d FROM transactions WHERE hshd_num IS NOT NULL)
+  FROM (SELECT hshd_num, spend, CAST(date_trunc('week', {_WEEK_DATE_SQL}) AS DATE) AS d FROM transactions WHERE hshd_num IS NOT NULL)
   WHERE d IS NOT NULL GROUP BY 1, 2)
 SELECT hshd_num, week_date, week_spend, lines,
        sum(CAST(week_spend AS DOUBLE)) OVER (PARTITION BY hshd_num ORDER BY week_date

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.text import rtrim_spaces
 from basketlens.operators import baskets, sales
-from basketlens.session import workspace
+from basketlens.session import run_workspace
 from basketlens.sources.sinks import materialize
 from basketlens.sources.tables import read_tables
 
@@ -111,7 +111,7 @@ def long_form(name: str, df: DataFrame) -> DataFrame:
 
 
 def demographics_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    base = workspace(spark, root, "demographics_dashboard")
+    base = run_workspace(spark, root, "demographics_dashboard")
     tables = chart_tables(spark, root, base)
     result = None
     for name in CHART_KEYS:

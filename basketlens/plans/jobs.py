@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import baskets, cleaning, customers, enrich, quality, sales, stats
-from basketlens.session import workspace
+from basketlens.session import run_workspace
 from basketlens.sources import tables as src
 from basketlens.sources.sinks import materialize, write_json_lines, write_table
 
@@ -123,7 +123,7 @@ def household_dashboard_lookup(spark: SparkSession, root: str, hshd_num: int | N
     t = _t(spark, root)
     key = default_household(spark, root) if hshd_num is None else hshd_num
     rows = enrich.household_dashboard_lookup(t.transactions, t.households, t.products, key)
-    out = f"{workspace(spark, root, 'household_dashboard_lookup')}/{key}"
+    out = f"{run_workspace(spark, root, 'household_dashboard_lookup')}/{key}"
     write_json_lines(rows, out)
     return rows
 
@@ -131,7 +131,7 @@ def household_dashboard_lookup(spark: SparkSession, root: str, hshd_num: int | N
 def household_history_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every household's history range-laid-out by hshd_num; read it back."""
     t = _t(spark, root)
-    out = workspace(spark, root, "household_history")
+    out = run_workspace(spark, root, "household_history")
     write_table(enrich.household_history_layout(t.transactions, t.households, t.products), out)
     return spark.read.parquet(out)
 
@@ -168,7 +168,7 @@ def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
-    return src.load_tables(spark, root, workspace(spark, root, "tables"))
+    return src.load_tables(spark, root, run_workspace(spark, root, "tables"))
 
 
 # --- engagement, risk, retention ------------------------------------------
@@ -185,7 +185,7 @@ def engagement_score(spark: SparkSession, root: str) -> DataFrame:
 
 def scores_table(spark: SparkSession, root: str) -> DataFrame:
     """Engagement scores written once and read back for repeated scans."""
-    return materialize(engagement_score(spark, root), workspace(spark, root, "engagement_scores"))
+    return materialize(engagement_score(spark, root), run_workspace(spark, root, "engagement_scores"))
 
 
 def risk_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +236,7 @@ def engagement_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Per-household scores with the at-risk flag; the summary row is written too."""
     scores = scores_table(spark, root)
     threshold = customers.risk_threshold_value(scores)
-    base = workspace(spark, root, "engagement_analysis")
+    base = run_workspace(spark, root, "engagement_analysis")
     write_table(customers.risk_summary_for(scores, threshold), f"{base}/summary")
     flagged = customers.flag_at_risk(scores, threshold)
     write_table(flagged, f"{base}/households")
@@ -246,7 +246,7 @@ def engagement_analysis(spark: SparkSession, root: str) -> DataFrame:
 def retention_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime and value per household; the average value is written alongside."""
     t = _t(spark, root)
-    base = workspace(spark, root, "retention_analysis")
+    base = run_workspace(spark, root, "retention_analysis")
     profile = customers.retention_profile(t.transactions)
     write_table(profile, f"{base}/households")
     written = spark.read.parquet(f"{base}/households")
@@ -257,8 +257,8 @@ def retention_analysis(spark: SparkSession, root: str) -> DataFrame:
 def engagement_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Household correlation matrix; the ranking against at-risk status is written too."""
     profile = stats.household_profile_columns(engagement_analysis(spark, root), retention_analysis(spark, root))
-    matrix = materialize(stats.engagement_correlations(profile), workspace(spark, root, "engagement_correlations"))
-    write_table(stats.target_correlations(matrix), workspace(spark, root, "target_correlations"))
+    matrix = materialize(stats.engagement_correlations(profile), run_workspace(spark, root, "engagement_correlations"))
+    write_table(stats.target_correlations(matrix), run_workspace(spark, root, "target_correlations"))
     return matrix
 
 

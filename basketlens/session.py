@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ def dataset_tag(root: str) -> str:
     return f"{base}-{digest}"
 
 
+def run_workspace(spark: SparkSession, root: str, name: str) -> str:
+    """A new output folder for one run of job ``name``, so no later run replaces its result."""
+    return f"{workspace(spark, root, name)}/run-{uuid.uuid4().hex}"
+
+
 def workspace(spark: SparkSession, root: str, name: str) -> str:
     """Output folder of job ``name`` over the tables in ``root``."""
     return f"{shared_root(spark)}/{APP_FOLDER}/{dataset_tag(root)}/{name}"

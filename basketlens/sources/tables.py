@@ -26,8 +26,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from ``root`` with its declared schema."""
-    return spark.read.schema(S.SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table from ``root``; fails where a declared column is missing or has another type."""
+    source = spark.read.parquet(table_path(root, name))
+    check_schema(source.schema, S.SCHEMAS[name], name)
+    return source.select(*S.SCHEMAS[name].fieldNames())
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,10 @@ from decimal import Decimal
 import pytest
 
 from fixture import write_fixture
+from basketlens import schema as S
+from basketlens.operators import baskets, customers
 from basketlens.plans import jobs
+from basketlens.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +136,28 @@ def test_history_export_restricted_to_a_household_equals_its_lookup(spark, data_
         compare(rows_of(lookup_exported_history(exported, key)), rows_of(jobs.household_transactions(spark, root, key)))
     plan = lookup_exported_history(exported, 1000000)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(hshd_num,1000000)" in plan
+
+
+def test_spend_trend_joins_the_week_around_new_year(spark):
+    rows = [(1, 9, d, 5, Decimal(4), 1, "EAST", w, y) for d, w, y in ((None, 52, 2020), (None, 0, 2021), (None, 1, 2021))]
+    trend = customers.household_spend_trend(spark.createDataFrame(rows, S.TRANSACTIONS)).orderBy("week_date").collect()
+    assert [(str(r.week_date), int(r.week_spend)) for r in trend] == [("2020-12-28", 8), ("2021-01-04", 4)]
+
+
+def test_commodity_lift_leaves_out_missing_labels(spark):
+    lines = spark.createDataFrame([(1, 9, None, p, Decimal(4), 1, "EAST", 1, 2021) for p in (1, 2, 3, 4, 5)], S.TRANSACTIONS)
+    products = spark.createDataFrame([(1, "A"), (2, "B "), (3, "null"), (4, " "), (5, None)], "product_num bigint, commodity string")
+    assert [tuple(r)[:3] for r in baskets.commodity_basket_lift(lines, products).collect()] == [("A", "B", 1)]
+
+
+def test_results_outlive_later_runs(spark, root):
+    at_risk = jobs.at_risk_households(spark, root)
+    want = at_risk.count()
+    jobs.risk_summary(spark, root).collect()
+    assert at_risk.count() == want
+
+
+def test_missing_column_fails(spark, root, scratch):
+    spark.read.parquet(f"{root}/transactions.parquet").drop("spend").write.parquet(f"{scratch}/transactions.parquet")
+    with pytest.raises(tables.SchemaMismatch, match="spend"):
+        tables.read_table(spark, scratch, "transactions")
