@@ -23,6 +23,14 @@ def week_start_date(year: Column, week_num: Column) -> Column:
     )
 
 
+def calendar_week(year: Column, week_num: Column) -> Column:
+    """Monday of the calendar week that holds :func:`week_start_date`.
+
+    The days before a year's first Monday join the week that began in December.
+    """
+    return F.trunc(week_start_date(year, week_num), "week")
+
+
 WEEK_START_SQL = (
     "CASE WHEN {w} = 0 THEN make_date({y}, 1, 1) "
     "WHEN {w} BETWEEN 1 AND 53 THEN CAST(make_date({y}, 1, 1) "

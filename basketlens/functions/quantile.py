@@ -3,11 +3,10 @@
 ``percentile`` keeps every distinct value of the column in a single
 aggregation buffer, which does not survive billions of households.  This
 selection narrows the search instead: an approximate quantile sketch
-(bounded memory, merged across tasks) brackets the wanted ranks, exact
-counts confirm the bracket, and the search repeats inside the bracket until
-few enough distinct values remain to rank them directly.  Each round shrinks
-the candidates by about ``accuracy / 4``, so billions of values need two or
-three rounds of two passes each.
+(bounded memory, merged across tasks) gives two values around the wanted
+rank, and exact counts tell whether one of them is the answer.  If not, the
+search goes on among the values strictly between or beyond them, so every
+round has fewer candidates, by a factor of about ``accuracy / 4``.
 """
 
 from __future__ import annotations
@@ -17,20 +16,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Candidate sets at most this large are ranked directly.
-DIRECT_LIMIT = 50_000
 
-
-def _values_at_ranks(cand: DataFrame, ranks: list[int]) -> list[float]:
-    """Values at 0-based ranks of a small candidate set (distinct values with counts)."""
-    rows = cand.groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
-    out, seen, i = [], 0, 0
-    for r in sorted(ranks):
-        while seen + rows[i]["n"] <= r:
-            seen += rows[i]["n"]
-            i += 1
-        out.append(rows[i]["v"])
-    return out
+def _value_at(values: DataFrame, n: int, rank: int, accuracy: int) -> tuple[float, int]:
+    """The value at a 0-based rank among ``n``, and the number of values up to it."""
+    v = F.col("v")
+    offset, left = 0, n
+    while True:
+        at, margin = rank - offset + 1, 2.0 * left / accuracy
+        around = [min(1.0, max(0.0, place / left)) for place in (at - margin, at + margin)]
+        low, high = values.agg(F.percentile_approx("v", around, accuracy)).first()[0]
+        counts = values.agg(*[F.count_if(c) for c in (v < low, v <= low, v < high, v <= high)]).first()
+        below_low, to_low, below_high, to_high = (offset + c for c in counts)
+        if below_low <= rank < to_low:
+            return low, to_low
+        if below_high <= rank < to_high:
+            return high, to_high
+        if rank < below_low:
+            values, left = values.where(v < low), below_low - offset
+        elif rank < below_high:
+            values, offset, left = values.where((v > low) & (v < high)), to_low, below_high - to_low
+        else:
+            values, offset, left = values.where(v > high), to_high, offset + left - to_high
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> float | None:
@@ -45,29 +51,12 @@ def exact_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000)
     if n == 0:
         return None
     h = q * (n - 1)
-    r0 = math.floor(h)
-    r1 = min(r0 + 1, n - 1)
-    cand, offset, m = values, 0, n
-    while m > DIRECT_LIMIT:
-        a0, a1 = r0 - offset, r1 - offset
-        margin = 2.0 * m / accuracy + 1
-        lo_p = max(0.0, (a0 - margin) / (m - 1))
-        hi_p = min(1.0, (a1 + margin) / (m - 1))
-        lo, hi = cand.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy)).first()[0]
-        below, upto = cand.agg(
-            F.count_if(F.col("v") < F.lit(lo)), F.count_if(F.col("v") <= F.lit(hi))
-        ).first()
-        if not (below <= a0 and upto > a1):
-            accuracy *= 4
-            continue
-        if lo == hi:
-            return float(lo)
-        if upto - below >= m:
-            break
-        cand = cand.where(F.col("v").between(F.lit(lo), F.lit(hi)))
-        offset, m = offset + below, upto - below
-    v0, v1 = _values_at_ranks(cand, [r0 - offset, r1 - offset])
-    return float(v0 + (h - r0) * (v1 - v0))
+    rank = math.floor(h)
+    value, up_to = _value_at(values, n, rank, accuracy)
+    if h == rank or up_to > rank + 1:
+        return float(value)
+    following = values.where(F.col("v") > value).agg(F.min("v")).first()[0]
+    return float(value + (h - rank) * (following - value))
 
 
 def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> float | None:

@@ -7,7 +7,7 @@ values (the SQL-style breakdowns) still do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketlens import schema as S
@@ -135,17 +135,18 @@ def label_counts(normalized: DataFrame) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def _mode(window: WindowSpec | None = None) -> Column:
+    """The value with the most lines, ties to the smallest; over a window if one is given."""
+    best = F.min(F.struct((-F.col("lines")).alias("order"), "value"))
+    return (best if window is None else best.over(window))["value"]
+
+
 def modes_from_counts(counts: DataFrame) -> DataFrame:
     """Most frequent label per column (ties to the smallest) and its 'null' replacements."""
-    order = Window.partitionBy("column_name").orderBy(F.col("lines").desc(), F.col("value").asc())
-    top = (
-        counts.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .select("column_name", F.col("value").alias("mode_value"))
-    )
-    nulls = counts.where(F.col("value") == F.lit(NULL_TOKEN)).select("column_name", F.col("lines").alias("_nulls"))
-    replaced = F.when(F.col("mode_value") == F.lit(NULL_TOKEN), F.lit(0)).otherwise(F.coalesce(F.col("_nulls"), F.lit(0)))
-    return top.join(nulls, "column_name", "left").select("column_name", "mode_value", replaced.cast("bigint").alias("replaced_lines"))
+    nulls = F.sum(F.when(F.col("value") == F.lit(NULL_TOKEN), F.col("lines")).otherwise(0))
+    found = counts.groupBy("column_name").agg(_mode().alias("mode_value"), nulls.alias("_nulls"))
+    replaced = F.when(F.col("mode_value") == F.lit(NULL_TOKEN), F.lit(0)).otherwise(F.col("_nulls"))
+    return found.select("column_name", "mode_value", replaced.cast("bigint").alias("replaced_lines"))
 
 
 def category_modes(normalized: DataFrame) -> DataFrame:
@@ -191,12 +192,9 @@ def category_codes(normalized: DataFrame) -> DataFrame:
     table: 'null' counts move to the column's mode, and a window per column
     numbers the distinct labels.
     """
-    counts = label_counts(normalized)
-    modes = F.broadcast(modes_from_counts(counts).select("column_name", "mode_value"))
-    imputed = counts.join(modes, "column_name").select(
-        "column_name",
-        F.when(F.col("value") == F.lit(NULL_TOKEN), F.col("mode_value")).otherwise(F.col("value")).alias("value"),
-        "lines",
+    mode = _mode(Window.partitionBy("column_name"))
+    imputed = label_counts(normalized).select(
+        "column_name", F.when(F.col("value") == F.lit(NULL_TOKEN), mode).otherwise(F.col("value")).alias("value"), "lines"
     )
     merged = imputed.groupBy("column_name", "value").agg(F.sum("lines").alias("lines"))
     order = Window.partitionBy("column_name").orderBy("value")

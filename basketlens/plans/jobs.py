@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import baskets, cleaning, customers, enrich, quality, sales, stats
+from basketlens.operators import baskets, cleaning, customers, enrich, quality, sales, stats, trends
 from basketlens.session import run_workspace
 from basketlens.sources import tables as src
 from basketlens.sources.sinks import materialize, write_json_lines, write_table
@@ -301,3 +301,22 @@ def commodity_basket_lift(spark: SparkSession, root: str) -> DataFrame:
 
 def household_spend_trend(spark: SparkSession, root: str) -> DataFrame:
     return customers.household_spend_trend(_t(spark, root).transactions)
+
+
+def household_churn_weeks(spark: SparkSession, root: str, gap: int = 8) -> DataFrame:
+    """Weeks since each household's last purchase, flagged beyond ``gap``."""
+    weeks = trends.last_purchase_weeks(_t(spark, root).transactions)
+    return trends.household_churn_weeks(materialize(weeks, run_workspace(spark, root, "last_purchase_weeks")), gap)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buying households and spend of each monthly cohort in every later month."""
+    months = trends.cohort_months(_t(spark, root).transactions)
+    return trends.cohort_retention(materialize(months, run_workspace(spark, root, "cohort_months")))
+
+
+def spend_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Price, quantity and range effects on each department's yearly spend."""
+    t = _t(spark, root)
+    yearly = materialize(trends.product_years(t.transactions), run_workspace(spark, root, "product_years"))
+    return trends.spend_change_drivers(yearly, t.products)

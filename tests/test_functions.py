@@ -69,16 +69,21 @@ def brute_quantile(values, q):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_exact_quantile_narrowing_matches_brute_force(spark, monkeypatch, seed):
+def test_exact_quantile_narrowing_matches_brute_force(spark, seed):
     rng = random.Random(seed)
     values = [rng.choice([None, round(rng.random(), 3), rng.random()]) for _ in range(20_000)]
     values += [0.5] * 3000  # a block of ties
-    monkeypatch.setattr(quantile, "DIRECT_LIMIT", 500)
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
     for q in (0.0, 0.2, 0.5, 0.97, 1.0):
         assert quantile.exact_quantile(df, "x", q, accuracy=100) == pytest.approx(brute_quantile(values, q), abs=1e-12)
 
 
+def test_exact_quantile_between_two_blocks_of_ties(spark):
+    df = spark.range(40_000).select(F.when(F.col("id") < 20_000, 0.25).otherwise(0.75).alias("x"))
+    assert quantile.exact_quantile(df, "x", 0.5, accuracy=100) == pytest.approx(0.5)
+    assert quantile.exact_quantile(df, "x", 0.2, accuracy=100) == 0.25
+
+
 def test_exact_quantile_edge_cases(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     assert quantile.exact_quantile(empty, "x", 0.2) is None
