@@ -5,8 +5,8 @@ shuffled once by basket_num and collapsed to (basket, product, line count),
 a partitioning that both the collapse and the self-join reuse, so the join
 adds no second exchange.  A basket with m lines of A and n lines of B adds
 m×n to the pair, which the collapsed counts give as a product instead of
-m×n joined rows.  Baskets are bounded by what one till receipt holds; AQE's
-skew handling splits an oversized basket partition of the join.
+m×n joined rows.  Baskets are bounded by what one till receipt holds; a basket
+number that many receipts share by mistake would be joined in a single task.
 """
 
 from __future__ import annotations

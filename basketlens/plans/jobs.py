@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import baskets, cleaning, customers, enrich, quality, sales, stats, trends
+from basketlens.operators import baskets, cleaning, customers, enrich, forecast, quality, sales, stats, trends
 from basketlens.session import run_workspace
 from basketlens.sources import tables as src
 from basketlens.sources.sinks import materialize, write_json_lines, write_table
@@ -315,6 +315,13 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return trends.cohort_retention(materialize(months, run_workspace(spark, root, "cohort_months")))
 
 
+def forecast_commodity_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each commodity in the next 13 weeks, and in the last 13 for comparison."""
+    t = _t(spark, root)
+    weekly = materialize(forecast.commodity_weeks(t.transactions, t.products), run_workspace(spark, root, "commodity_weeks"))
+    return forecast.forecast_commodity_units(weekly)
+
+
 def spend_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Price, quantity and range effects on each department's yearly spend."""
     t = _t(spark, root)
