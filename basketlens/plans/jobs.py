@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import baskets, cleaning, customers, enrich, forecast, quality, sales, stats, trends
+from basketlens.operators import baskets, churn, cleaning, customers, enrich, forecast, quality, recommend, sales, stats, trends
 from basketlens.session import run_workspace
 from basketlens.sources import tables as src
 from basketlens.sources.sinks import materialize, write_json_lines, write_table
@@ -327,3 +327,18 @@ def spend_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     yearly = materialize(trends.product_years(t.transactions), run_workspace(spark, root, "product_years"))
     return trends.spend_change_drivers(yearly, t.products)
+
+
+def predict_household_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each active household to buy nothing in the next 13 weeks; saves the trained rates."""
+    active = materialize(churn.household_weeks(_t(spark, root).transactions), run_workspace(spark, root, "household_weeks"))
+    periods = materialize(churn.household_periods(active), run_workspace(spark, root, "household_periods"))
+    rates = materialize(churn.train_churn_rates(periods), run_workspace(spark, root, "churn_model"))
+    return churn.predict_household_churn(periods, rates)
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each household that it has not bought yet."""
+    t = _t(spark, root)
+    bought = materialize(recommend.household_products(t.transactions), run_workspace(spark, root, "household_products"))
+    return recommend.recommend_products(bought, t.products)
