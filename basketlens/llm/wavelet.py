@@ -13,7 +13,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,13 @@ def build(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> by
     )
 
 
+def _read_block(body: memoryview, ends: np.ndarray, per_plane: int, n_tokens: int, plane: int, block: int) -> np.ndarray:
+    """The bits of one block of a plane."""
+    k = plane * per_plane + block
+    raw = zstandard.ZstdDecompressor().decompress(body[int(ends[k]) : int(ends[k + 1])])
+    return np.unpackbits(np.frombuffer(raw, "u1"), count=min(BLOCK_BITS, n_tokens - block * BLOCK_BITS)).view(bool)
+
+
 class Shard:
     """Reads one shard file."""
 
@@ -82,14 +89,11 @@ class Shard:
         self.zeros = np.frombuffer(file, "<u8", self.bits, at).tolist()
         self.ones = np.frombuffer(file, "<u8", n, at + 8 * self.bits)
         self.ends = np.frombuffer(file, "<u8", n + 1, at + 8 * (self.bits + n))
-        self.body = memoryview(file)[at + 8 * (self.bits + 2 * n + 1) :]
+        body = memoryview(file)[at + 8 * (self.bits + 2 * n + 1) :]
+        self._block = partial(_read_block, body, self.ends, self.per_plane, self.n_tokens)
+        # The cache doesn't refer to the shard, whose memory is thus free as soon as it is dropped.
         self.block = lru_cache(4 * self.bits)(self._block)
 
-    def _block(self, plane: int, block: int) -> np.ndarray:
-        k = plane * self.per_plane + block
-        raw = zstandard.ZstdDecompressor().decompress(self.body[int(self.ends[k]) : int(self.ends[k + 1])])
-        return np.unpackbits(np.frombuffer(raw, "u1"), count=min(BLOCK_BITS, self.n_tokens - block * BLOCK_BITS)).view(bool)
-
     def _ones(self, plane: int, at: int) -> int:
         """Ones of a plane before position ``at``."""
         if at >= self.n_tokens:
@@ -199,16 +203,16 @@ def read_tokens(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for part, start, file in zip(*map(batch.column, range(3))):
                 shard = Shard(file.as_py())
-                ids = memoryview(shard.decode().tobytes())
-                at = np.cumsum(shard.lengths) - shard.lengths
-                pieces = [ids[4 * a : 4 * (a + n)] for a, n in zip(at.tolist(), shard.lengths.tolist())]
+                ends = np.cumsum(np.r_[0, shard.lengths])
+                # The documents' ids share one buffer.  (Arrow never frees memory views that it is given as values.)
+                buffers = [None, pa.py_buffer((4 * ends).astype("<i4")), pa.py_buffer(shard.decode())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(shard.doc_ids, pa.int64()),
                         pa.array([part.as_py()] * shard.n_docs, pa.int32()),
-                        pa.array(at + start.as_py()),
+                        pa.array(ends[:-1] + start.as_py()),
                         pa.array(shard.lengths),
-                        pa.array(pieces, pa.binary()),
+                        pa.Array.from_buffers(pa.binary(), shard.n_docs, buffers),
                     ],
                     ["doc_id", "part", "start", "n_tokens", "ids"],
                 )
