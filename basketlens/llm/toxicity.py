@@ -1,23 +1,20 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled examples and documents are compared by the cosine of their TF-IDF weights
-over the words that set toxic and clean examples apart.  Examples lie in an inverted
-index whose lists are cut into blocks with their largest weight.  A document's
-blocks are visited in the order of the most they could reach, until no other block
-can hold a nearer example, so the nearest ones are exact.  They vote with their
+Labelled examples and documents are compared by the cosine of their weights over all
+words of the examples.  A word weighs more the fewer documents have it, and the more
+surely it sets toxic and clean examples apart; none weighs nothing.  A document is
+compared with every example, so the nearest ones are exact.  They vote with their
 similarity as weight, and are returned as evidence.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +22,32 @@ from basketlens.llm.storage import documents, run_folder, saved
 
 #: Labelled documents that the index is fitted on, about.
 EXAMPLES = 20_000
-#: Words of the index at most, and how surely each must set the classes apart.
-TERMS, LEAST_RATIO = 2000, 30.0
 NEIGHBOURS = 15
-BLOCK = 64
+#: A word's toxic share counts as if so many more examples had it at the overall share.
+PRIOR_EXAMPLES = 10
 
-# The first letters of a word stand for all its forms, in any language.
-_STEM = re.compile(r"([^\W\d_]{1,5})[^\W\d_]*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words: each letter
+# and the next one stand for a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTERS = r"[\p{L}\p{M}]+"
+_SPACED = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[{_UNSPACED}]]"
+_MIXED = rf"(?=({_LETTER}{{1,2}}|{_SPACED}))(?:{_LETTER}|{_SPACED})"
 
 
-def words(text: str | None) -> list[str]:
-    """The stems of a text's words, in lower case."""
-    return _STEM.findall((text or "").lower())
+def words(text: F.Column) -> F.Column:
+    """The whole words of a text in lower case; a null text has none."""
+    lower = F.lower(text)
+    mixed = F.regexp_extract_all(lower, F.lit(_MIXED), F.lit(1))
+    found = F.when(lower.rlike(f"[{_UNSPACED}]"), mixed).otherwise(F.regexp_extract_all(lower, F.lit(_LETTERS), F.lit(0)))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def distinct_words(texts: DataFrame, *columns: str) -> DataFrame:
+    """A row for each different word of each text, with the given columns."""
+    # An inner explode would split every text once more, to filter out those without words.
+    each = texts.select(*columns, F.explode_outer(F.array_distinct(words(F.col("text")))).alias("word"))
+    return each.where("word IS NOT NULL")
 
 
 def choose_examples(labels: DataFrame, docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
@@ -49,145 +60,147 @@ def choose_examples(labels: DataFrame, docs: DataFrame, most: int = EXAMPLES) ->
     return saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), f"{folder}/examples")
 
 
-def choose_terms(examples: DataFrame, most: int = TERMS, least_ratio: float = LEAST_RATIO) -> dict[str, float]:
-    """Inverse document frequency of the words that appear in toxic examples at least
-    twice as often as in all, or at most half as often, by their log-likelihood ratio."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, seen = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                own = set(words(text.as_py()))
-                seen.update(own)
-                if label:
-                    toxic.update(own)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64()), pa.array([toxic[w] for w in seen], pa.int64())],
-            ["word", "seen", "toxic"],
-        )
-
+def weigh_words(examples: DataFrame, docs: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Every word of the examples and its weight: the inverse document frequency over all
+    of ``docs``, times how far the word's toxic share is from that of all examples."""
+    folder = run_folder(docs.sparkSession, "toxicity-words")
+    counted = saved(distinct_words(examples, "toxic").groupBy("word").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")), f"{folder}/examples")
+    # The examples fit on one machine, and so do their words.
+    frequency = distinct_words(docs).join(F.broadcast(counted.select("word")), "word").groupBy("word").agg(F.count("*").alias("documents"))
+    found = counted.join(saved(frequency, f"{folder}/documents"), "word").orderBy("word").toArrow()
+    seen, toxic, frequent = (found[c].to_numpy().astype("f8") for c in ("seen", "toxic", "documents"))
     n, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < n_toxic < n:
-        return {}
-    rate = F.lit(n_toxic / n)
-    counted = (
-        examples.select("text", "toxic").mapInArrow(task, "word string, seen bigint, toxic bigint")
-        .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    )
+    rate = (n_toxic + 1) / (n + 2)
+    share = (toxic + PRIOR_EXAMPLES * rate) / (seen + PRIOR_EXAMPLES)
+    apart = share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))
+    rarity = np.log((1 + docs.count()) / (1 + frequent)) + 1
+    return found["word"].combine_chunks(), rarity * np.sqrt(np.maximum(apart, 0) + 1e-4)
 
-    def part(k: F.Column, expected: F.Column) -> F.Column:
-        return F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
-
-    clean = F.col("seen") - F.col("toxic")
-    ratio = 2 * (part(F.col("toxic"), F.col("seen") * rate) + part(clean, F.col("seen") * (1 - rate)))
-    share = F.col("toxic") / F.col("seen")
-    kept = (
-        counted.withColumn("ratio", ratio)
-        .where((F.col("ratio") >= min(least_ratio, 0.15 * n_toxic + 10)) & ((share >= 2 * rate) | (share <= rate / 2)))
-        .orderBy(F.desc("ratio"), "word").limit(most)
-    )
-    return {r["word"]: math.log((1 + n) / (1 + r["seen"])) + 1 for r in kept.collect()}
 
+def weights(texts: pa.ListArray, terms: pa.Array, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each text's words among ``terms``, and their weights of length one.
 
-def weights(text: str | None, terms: dict[str, float], place: dict[str, int]) -> tuple[tuple[int, ...], tuple[float, ...]]:
-    """Terms of a text by place, with TF-IDF weights of length one."""
-    counts = Counter(filter(place.__contains__, words(text)))
-    raw = {place[w]: (1 + math.log(c)) * terms[w] for w, c in sorted(counts.items())}
-    length = math.sqrt(sum(v * v for v in raw.values()))
-    return tuple(raw), tuple(round(v / length, 6) for v in raw.values())
+    Text i has the places and weights from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    place = pc.fill_null(pc.index_in(texts.flatten(), value_set=terms), -1).to_numpy(zero_copy_only=False).astype("i8")
+    row = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy(zero_copy_only=False))
+    key, count = np.unique((row * len(terms) + place)[place >= 0], return_counts=True)
+    row, place = np.divmod(key, max(1, len(terms)))
+    value = (1 + np.log(count)) * weight[place]
+    length = np.sqrt(np.bincount(row, value**2, len(texts)))
+    return np.searchsorted(row, np.arange(len(texts) + 1)), place, value / length[row]
 
 
 class ExampleIndex:
-    """Inverted lists over distinct example vectors, in blocks of ``BLOCK`` vectors.
+    """Inverted lists over distinct example vectors.
 
     Examples with equal vectors are one entry that carries their number, how many
-    of them are toxic, and the smallest of their ids.
+    of them are toxic, and the smallest of their ids.  ``rows`` holds id, label, places
+    and weights of each example.
     """
 
-    def __init__(self, rows: list[tuple[int, int, tuple[int, ...], tuple[float, ...]]], n_terms: int):
-        entries: dict[tuple, list[int]] = {}
+    def __init__(self, rows: list[tuple[int, int, np.ndarray, np.ndarray]], n_terms: int):
+        entries: dict[tuple[bytes, bytes], list[int]] = {}
         for doc_id, toxic, places, values in rows:
-            entry = entries.setdefault((places, values), [0, 0, doc_id])
+            key = np.asarray(places, "i4").tobytes(), np.asarray(values, "f8").round(6).astype("f4").tobytes()
+            entry = entries.setdefault(key, [0, 0, doc_id])
             entry[0] += 1
             entry[1] += toxic
             entry[2] = min(entry[2], doc_id)
-        none = entries.pop(((), ()), [0, 0, 0])
-        # Similar vectors share blocks, which keeps the blocks' largest weights telling.
-        order = sorted(entries, key=lambda e: (e[0][max(range(len(e[0])), key=e[1].__getitem__)], e))
-        self.n, self.toxic, self.ids = (np.array([entries[e][i] for e in order], "i8") for i in range(3))
+        none = entries.pop((b"", b""), [0, 0, 0])
+        self.n, self.toxic, self.ids = (np.array([e[i] for e in entries.values()], "i8") for i in range(3))
         self.base = (sum(r[1] for r in rows) + 1) / (len(rows) + 2)
         self.without_terms = (none[1] + self.base) / (none[0] + 1)
-        self.blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((n_terms, self.blocks), "f4")
-        lists: list[list[tuple[int, float]]] = [[] for _ in range(n_terms)]
-        for i, (places, values) in enumerate(order):
-            for place, value in zip(places, values):
-                lists[place].append((i, value))
-                self.most[place, i // BLOCK] = max(self.most[place, i // BLOCK], value)
-        self.at = [np.array([i for i, _ in own], "i8") for own in lists]
-        self.value = [np.array([v for _, v in own]) for own in lists]
-        self.starts = [np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK) for at in self.at]
+        self.bounds = np.cumsum([0, *(len(p) // 4 for p, _ in entries)])
+        self.places = np.frombuffer(b"".join(p for p, _ in entries), "i4")
+        self.values = np.frombuffer(b"".join(v for _, v in entries), "f4")
+        self.n_terms = n_terms
+
+    @cached_property
+    def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds, entries and weights of each term's list; the row of each frequent term in a matrix, and that matrix."""
+        entry = np.repeat(np.arange(len(self.n), dtype="i4"), np.diff(self.bounds))
+        order = np.argsort(self.places, kind="stable")
+        starts = np.r_[0, np.cumsum(np.bincount(self.places, minlength=self.n_terms))]
+        frequent = np.flatnonzero(np.diff(starts) * 20 > len(self.n))
+        line = np.full(self.n_terms, -1)
+        line[frequent] = np.arange(len(frequent))
+        matrix = np.zeros((len(frequent), len(self.n)), "f4")
+        inside = line[self.places] >= 0
+        matrix[line[self.places[inside]], entry[inside]] = self.values[inside]
+        return starts, entry[order], self.values[order], line, matrix
+
+    def search(self, bounds: np.ndarray, places: np.ndarray, values: np.ndarray, k: int) -> Iterator[list[tuple[float, int]]]:
+        """Similarity and entry of the ``k`` most similar entries of each text; ties go to the earlier entry."""
+        starts, entry, weight, line, matrix = self.lists
+        text = np.zeros(self.n_terms)
+        for first in range(0, len(bounds) - 1, 128):
+            ends = bounds[first : first + 129]
+            own = slice(ends[0], ends[-1])
+            row, column = np.repeat(np.arange(len(ends) - 1), np.diff(ends)), line[places[own]]
+            frequent = np.zeros((len(ends) - 1, len(matrix)), "f4")
+            frequent[row[column >= 0], column[column >= 0]] = values[own][column >= 0]
+            for score, a, b in zip(frequent @ matrix, ends[:-1], ends[1:]):
+                p, v = places[a:b], values[a:b]
+                rare = line[p] < 0
+                spans = [slice(*s) for s in zip(starts[p[rare]].tolist(), starts[p[rare] + 1].tolist())]
+                if spans:
+                    share = np.repeat(v[rare], starts[p[rare] + 1] - starts[p[rare]])
+                    share *= np.concatenate([weight[s] for s in spans])
+                    score = score + np.bincount(np.concatenate([entry[s] for s in spans]), share, len(score))
+                # Single precision finds the candidates; double precision orders them.
+                least = np.partition(score, -k)[-k] - 1e-5 if len(score) > k else 0
+                text[p] = v
+                near = []
+                for i in np.flatnonzero((score >= least) & (score > 0)).tolist():
+                    s = slice(self.bounds[i], self.bounds[i + 1])
+                    near.append((-round(float(text[self.places[s]] @ self.values[s]), 9), i))
+                text[p] = 0
+                yield [(-similarity, i) for similarity, i in sorted(near)[:k]]
 
     def nearest(self, places: tuple[int, ...], values: tuple[float, ...], k: int) -> list[tuple[float, int]]:
-        """Similarity and entry of the ``k`` most similar entries; ties go to the earlier entry."""
-        bound = np.array(values) @ self.most[list(places)] + 1e-6
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 1e-6 or len(best) == k and bound[block] < best[0][0]:
-                break
-            score = np.zeros(BLOCK)
-            for place, value in zip(places, values):
-                a, b = self.starts[place][block], self.starts[place][block + 1]
-                score[self.at[place][a:b] - block * BLOCK] += value * self.value[place][a:b]
-            for i in np.flatnonzero(score >= (best[0][0] if len(best) == k else 1e-9)).tolist():
-                (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (round(float(score[i]), 9), -(block * BLOCK + i)))
-        return [(similarity, -i) for similarity, i in sorted(best, reverse=True)]
-
-    def score(self, places: tuple[int, ...], values: tuple[float, ...], k: int) -> tuple[float, list[tuple[float, int]]]:
-        """Share of toxic votes, and the entries that voted."""
-        if not places:
-            return self.without_terms, []
-        near = self.nearest(places, values, k)
-        rates = [(s, self.toxic[i] / self.n[i]) for s, i in near]
+        return next(self.search(np.array([0, len(places)]), np.array(places, "i8"), np.array(values, "f8"), k))
+
+    def score(self, near: list[tuple[float, int]]) -> float:
+        """Share of toxic votes."""
         prior = 0.1
-        return (sum(s * r for s, r in rates) + prior * self.base) / (sum(s for s, _ in rates) + prior), near
+        return (sum(s * self.toxic[i] / self.n[i] for s, i in near) + prior * self.base) / (sum(s for s, _ in near) + prior)
 
 
-def toxicity_scorer(examples: DataFrame, neighbours: int = NEIGHBOURS) -> Callable[[str], F.Column]:
+def toxicity_scorer(examples: DataFrame, docs: DataFrame, neighbours: int = NEIGHBOURS) -> Callable[[str], F.Column]:
     """A function from a text column to its ``score`` and ``evidence``, by the whole text.
 
     ``examples`` has ``doc_id``, ``toxic`` (0 or 1) and ``text``, and is small enough
-    for one machine.  A text without any telling word, such as a null or empty one,
-    gets the toxic share of the examples without one, and no evidence.  Without
-    toxic or without clean examples every score is the share of toxic ones.
+    for one machine.  ``docs`` are all documents, among which words are rare or frequent.
+    A text without any word of the examples, such as a null or empty one, gets the toxic
+    share of the examples without words, and no evidence.
     """
-    terms = choose_terms(examples)
-    place = {w: i for i, w in enumerate(terms)}
+    terms, weight = weigh_words(examples, docs)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [weights(t.as_py(), terms, place) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.float64()))],
-                ["doc_id", "toxic", "places", "weights"],
-            )
-
-    vectors = examples.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), "text").mapInArrow(
-        read, "doc_id bigint, toxic int, places array<int>, weights array<double>"
+            bounds, places, values = weights(batch.column(2), terms, weight)
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (places.astype("i4"), values.astype("f4"))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "toxic", "places", "weights"])
+
+    vectors = examples.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), words(F.col("text"))).mapInArrow(
+        read, "doc_id bigint, toxic int, places array<int>, weights array<float>"
     )
-    rows = [(r[0], r[1], tuple(r[2]), tuple(r[3])) for r in vectors.collect()]
-    index = ExampleIndex(sorted(rows), len(terms))
+    found = vectors.toArrow().sort_by("doc_id")
+    rows = [(i.as_py(), t.as_py(), p.values.to_numpy(), w.values.to_numpy()) for i, t, p, w in zip(*found.columns)]
+    index = ExampleIndex(rows, len(terms))
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: bigint, similarity: double>>")
     def score(texts: pa.Array) -> pa.Array:
-        found = [index.score(*weights(t.as_py(), terms, place), neighbours) for t in texts]
-        evidence = [[{"doc_id": int(index.ids[i]), "similarity": s} for s, i in near] for _, near in found]
+        bounds, places, values = weights(texts, terms, weight)
+        scores, evidence = [], []
+        for near, n in zip(index.search(bounds, places, values, neighbours), np.diff(bounds)):
+            scores.append(index.score(near) if n else index.without_terms)
+            evidence.append([{"doc_id": int(index.ids[i]), "similarity": s} for s, i in near])
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.float64()), pa.array(evidence, kind)], ["score", "evidence"]
-        )
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["score", "evidence"])
 
-    return score
+    return lambda text: score(words(F.col(text)))
 
 
 def held_out() -> F.Column:
@@ -198,7 +211,7 @@ def held_out() -> F.Column:
 def fitted_scorer(spark: SparkSession, root: str, docs: DataFrame) -> Callable[[str], F.Column]:
     """The scorer that the labels of a folder give over ``docs``."""
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    return toxicity_scorer(choose_examples(labels.where(~held_out()), docs))
+    return toxicity_scorer(choose_examples(labels.where(~held_out()), docs), docs)
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -221,6 +221,18 @@ def test_toxicity_finds_the_same_neighbours_as_a_full_scan():
             assert np.allclose(got, want[want > 1e-9], atol=1e-6)
 
 
+def test_toxicity_counts_rare_whole_words(spark):
+    # Made-up texts: three toxic ones share a rare word; the Thai ones differ after their first letters.
+    plain = [f"common words of text {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    labelled = [(i, 0, t) for i, t in enumerate(plain)] + [(200 + i, 1, "common words interrareword") for i in range(3)]
+    labelled += [(300 + i, i % 2, "สวัสดีตอน" + ("เช้า", "เย็น")[i % 2]) for i in range(6)]
+    examples = spark.createDataFrame(labelled, "doc_id bigint, toxic int, text string")
+    score = toxicity.toxicity_scorer(examples, examples, 3)
+    asked = ["words interrareword", "words interval", "สวัสดีตอนเย็น", "สวัสดีตอนเช้า", "", None]
+    found = spark.createDataFrame(list(enumerate(asked)), "i int, text string").select("i", score("text")["score"]).collect()
+    assert [s >= 0.5 for _, s in sorted(found)] == [True, False, True, False, False, False]
+
+
 def test_held_out_accuracy(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{root}/documents.parquet")
