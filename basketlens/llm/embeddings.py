@@ -78,11 +78,13 @@ def cells_to_visit(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosin
     return int(np.quantile(steps, recall, method="higher")) + 1
 
 
-def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: np.ndarray, guest: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of the vectors that meet in a part of a cell, and the smallest position each is connected to.
+def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: np.ndarray, guest: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the connected vectors among those that meet in a part of a cell, their
+    links, and the smallest position each is connected to.
 
     Residents are compared with each other and with guests.  A resident counts a guest
-    only if it doesn't visit the guest's own cell, where it would count it again.
+    only if it doesn't visit the guest's own cell, where it would count it again.  A vector whose links all count elsewhere is still
+    returned, since it can be what joins another one to its component.
     """
     links, root = np.zeros(len(vectors), "i8"), np.arange(len(vectors))
     resident = np.flatnonzero(~guest)
@@ -96,7 +98,8 @@ def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: n
         links[resident] += number[rows[visitors]] @ unseen
         left, right = near.nonzero()
         root = forest(len(root), root[rows[left]], root[resident[right]])[root]
-    return links, root
+    kept = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
+    return kept, links[kept], root[kept]
 
 
 def near_duplicates(
@@ -165,10 +168,9 @@ def near_duplicates(
                 own = rows.slice(start, end - start).combine_chunks()
                 node, number, guest = (own[c].to_numpy() for c in ("node", "number", "guest"))
                 embedding, visits = (own[c].combine_chunks().flatten().to_numpy().reshape(len(node), -1) for c in ("embedding", "visits"))
-                links, root = compare(units(embedding), number, visits[:, 0], visits, guest, cosine)
-                kept = np.flatnonzero(links)
+                kept, links, root = compare(units(embedding), number, visits[:, 0], visits, guest, cosine)
                 if len(kept):
-                    yield pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(links[kept]), pa.array(node[root[kept]])], ["a", "links", "b"])
+                    yield pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(links), pa.array(node[root])], ["a", "links", "b"])
 
     met = saved(
         meeting.repartition("key").sortWithinPartitions("key").mapInArrow(task, "a bigint, links bigint, b bigint"), f"{folder}/links"

@@ -203,6 +203,14 @@ def test_near_duplicate_embeddings_match_brute_force(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in found if i >= 1000)
 
 
+def test_each_link_joins_its_ends_whatever_their_order():
+    vectors, number = embeddings.units(np.array([[1, 0], [1, 0.01]])), np.ones(2, "i8")
+    visits = np.array([[0, 1], [1, 0]])
+    for guest in ([True, False], [False, True]):
+        kept, _, root = embeddings.compare(vectors, number, visits[:, 0], visits, np.array(guest), 0.93)
+        assert components.forest(2, kept, root).tolist() == [0, 0]
+
+
 def test_toxicity_finds_the_same_neighbours_as_a_full_scan():
     rng = np.random.default_rng(6)
     rows = []
