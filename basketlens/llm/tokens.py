@@ -55,7 +55,8 @@ class TextEncoder:
 
     def __init__(self, folder: str | None = None, file: str = TOKENIZER_FILE):
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
-        self.merge = tokenizer.model.tokenize
+        self.whole, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
@@ -95,6 +96,9 @@ class TextEncoder:
         """Ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            # Added tokens are cut out before a text is split into words.
+            return b"".join([self.packed[i] for i in self.whole(text, add_special_tokens=False).ids])
         if self.chars > CACHE_CHARS or len(self.known) + len(self.inner) > CACHE_CHUNKS:
             self.older, self.known, self.inner, self.chars = self.known, {}, {}, 0
         first, *rest = _chunks(text)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm import archive, components, embeddings, language, mixing, packing, passages, simhash, topk, toxicity, wavelet
+from basketlens.llm import archive, components, embeddings, language, mixing, packing, passages, simhash, tokens, topk, toxicity, wavelet
 
 DOCS = "doc_id bigint, text string, source string, size string"
 
@@ -55,6 +55,12 @@ def test_token_files_return_every_document_in_order(spark, docs, texts, encode,
     assert wavelet.read_tokens(wavelet.write_tokens(docs.limit(0), f"{scratch}/none")).count() == 0
 
 
+def test_added_tokens_in_a_text_keep_their_ids(encode):
+    # Made-up texts that hold the vocabulary's added token.
+    for text in ("a b <|endoftext|> c", "<|endoftext|>", "one<|endoftext|><|endoftext|>\n two", "a <|endoftext| > b"):
+        assert np.frombuffer(tokens.TextEncoder()(text), "<u4").tolist() == encode(text, 0)[:-1]
+
+
 def test_wavelet_matrix_access_rank_and_select():
     ids = np.random.default_rng(1).zipf(1.3, 70_000) % 50_257
     shard = wavelet.Shard(wavelet.build(ids, [5, None], np.array([20_000, 50_000])))
