@@ -25,7 +25,7 @@ CODEWORDS = 16
 TARGET_RECALL = 0.97
 #: Vectors that the codebooks are fitted on, about.
 SAMPLE = 5000
-#: A cell with more vectors is split; its visitors see every part.
+#: A cell that more vectors visit is split into parts of about this size, which meet two by two.
 PART_ROWS = 4096
 
 
@@ -78,18 +78,19 @@ def cells_to_visit(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosin
     return int(np.quantile(steps, recall, method="higher")) + 1
 
 
-def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: np.ndarray, guest: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: np.ndarray, guest: np.ndarray, cosine: float, among: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the connected vectors among those that meet in a part of a cell, their
     links, and the smallest position each is connected to.
 
-    Residents are compared with each other and with guests.  A resident counts a guest
+    Residents are compared with guests and, if ``among``, with each other.  A resident counts a guest
     only if it doesn't visit the guest's own cell, where it would count it again.  A vector whose links all count elsewhere is still
     returned, since it can be what joins another one to its component.
     """
     links, root = np.zeros(len(vectors), "i8"), np.arange(len(vectors))
     resident = np.flatnonzero(~guest)
-    for start in range(0, len(vectors), 512):
-        rows = np.arange(start, min(start + 512, len(vectors)))
+    asking = np.arange(len(vectors)) if among else np.flatnonzero(guest)
+    for start in range(0, len(asking), 512):
+        rows = asking[start : start + 512]
         near = vectors[rows] @ vectors[resident].T >= cosine
         near &= rows[:, None] != resident
         links[rows] += near @ number[resident]
@@ -102,6 +103,36 @@ def compare(vectors: np.ndarray, number: np.ndarray, home: np.ndarray, visits: n
     return kept, links[kept], root[kept]
 
 
+def meetings(placed: DataFrame, part_rows: int) -> DataFrame:
+    """The vectors of each task's groups, by ``key``: one part's residents of a cell, and one part's guests.
+
+    All that visit a cell are dealt to its parts.  Residents are guests in the other
+    parts, and meet each other where both parts are the same (``among``).  So a group
+    holds two parts at most, however many vectors a cell has.
+    """
+    cell = ["label", "size", "cell"]
+    visiting = placed.select("*", F.size("embedding").alias("size"), F.posexplode("visits").alias("place", "cell"))
+    parts = visiting.groupBy(*cell).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"), F.min("place").alias("nearest"))
+    # Where no vector is at home, none is compared.
+    seen = visiting.join(parts.where("nearest = 0").drop("nearest"), cell)
+    own, every, resident = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1), F.col("place") == 0
+
+    def group(home: F.Column, other: F.Column, guest: bool) -> F.Column:
+        return F.struct(home.alias("home"), other.alias("other"), F.lit(guest).alias("guest"))
+
+    at_home = F.transform(F.filter(every, lambda p: resident), lambda p: group(F.col("own"), p, False))
+    away = F.transform(F.filter(every, lambda p: ~resident | (p != F.col("own"))), lambda p: group(p, F.col("own"), True))
+    return seen.withColumn("own", own).withColumn("meets", F.explode(F.concat(at_home, away))).select(
+        F.xxhash64(*cell, "meets.home", "meets.other").alias("key"),
+        "node",
+        "embedding",
+        "number",
+        "visits",
+        "meets.guest",
+        (F.col("meets.home") == F.col("meets.other")).alias("among"),
+    )
+
+
 def near_duplicates(
     vectors: DataFrame, cosine: float = LEAST_COSINE, codewords: int = CODEWORDS, recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -144,23 +175,7 @@ def near_duplicates(
     kind = dict(classes.dtypes)
     schema = f"node bigint, embedding {kind['embedding']}, label {kind['label']}, number bigint, visits array<int>"
     placed = saved(classes.select("node", "embedding", "label", "number").mapInArrow(visit, schema), f"{folder}/placed")
-    cell = [F.col("label"), F.size("embedding").alias("size"), F.get("visits", F.lit(0)).alias("cell")]
-    parts = saved(placed.groupBy(*cell).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")), f"{folder}/cells")
-    visiting = placed.select("*", F.size("embedding").alias("size"), F.posexplode("visits").alias("place", "cell"))
-    seen = visiting.join(parts, ["label", "size", "cell"]).withColumn("guest", F.col("place") > 0)
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    each = F.when(F.col("guest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    # Residents of a split cell are guests in its other parts, of which each pair needs one.
-    residents_elsewhere = ~F.col("guest") & (F.col("parts") > 1)
-    everywhere = F.when(residents_elsewhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(each)
-    meeting = seen.withColumn("home_part", part).withColumn("part", F.explode(everywhere)).select(
-        F.xxhash64("label", "size", "cell", "part").alias("key"),
-        "node",
-        "embedding",
-        "number",
-        "visits",
-        (F.col("guest") | (F.col("part") != F.col("home_part"))).alias("guest"),
-    )
+    meeting = meetings(placed, PART_ROWS)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in repeated(batches):
@@ -168,7 +183,7 @@ def near_duplicates(
                 own = rows.slice(start, end - start).combine_chunks()
                 node, number, guest = (own[c].to_numpy() for c in ("node", "number", "guest"))
                 embedding, visits = (own[c].combine_chunks().flatten().to_numpy().reshape(len(node), -1) for c in ("embedding", "visits"))
-                kept, links, root = compare(units(embedding), number, visits[:, 0], visits, guest, cosine)
+                kept, links, root = compare(units(embedding), number, visits[:, 0], visits, guest, cosine, own["among"][0].as_py())
                 if len(kept):
                     yield pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(links), pa.array(node[root])], ["a", "links", "b"])
 

@@ -217,6 +217,13 @@ def test_each_link_joins_its_ends_whatever_their_order():
         assert components.forest(2, kept, root).tolist() == [0, 0]
 
 
+def test_groups_of_a_crowded_cell_stay_small(spark):
+    rows = [(i, [1.0, i / 1000], 0, 1, [i % 2, 1 - i % 2]) for i in range(600)]
+    placed = spark.createDataFrame(rows, "node bigint, embedding array<double>, label int, number bigint, visits array<int>")
+    sizes = embeddings.meetings(placed, 50).groupBy("key").count()
+    assert sizes.agg(F.max("count")).first()[0] < 200
+
+
 def test_toxicity_finds_the_same_neighbours_as_a_full_scan():
     rng = np.random.default_rng(6)
     rows = []
