@@ -224,22 +224,42 @@ def test_groups_of_a_crowded_cell_stay_small(spark):
     assert sizes.agg(F.max("count")).first()[0] < 200
 
 
-def test_toxicity_finds_the_same_neighbours_as_a_full_scan():
+@pytest.mark.parametrize("n_words", [30, 900])
+def test_toxicity_finds_the_same_neighbours_as_a_full_scan(n_words):
     rng = np.random.default_rng(6)
     rows = []
-    for i in range(500):
-        places = tuple(sorted(rng.choice(30, rng.integers(0, 5), replace=False).tolist()))
-        raw = rng.random(len(places)) + 0.1
-        rows.append((i, int(rng.random() < 0.3), places, tuple((raw / np.linalg.norm(raw)).round(6).tolist())))
-    index = toxicity.ExampleIndex(rows, 30)
-    dense = np.zeros((len(index.ids), 30))
-    for k, i in enumerate(index.ids):
-        dense[k, list(rows[i][2])] = rows[i][3]
-    for _, _, places, values in rows[:60]:
-        if places:
-            want = np.sort(dense[:, list(places)] @ np.array(values))[::-1][:15]
-            got = [s for s, _ in index.nearest(places, values, 15)]
-            assert np.allclose(got, want[want > 1e-9], atol=1e-6)
+    often = 1 / np.arange(1, n_words + 1)
+    for i in range(1500):
+        places = np.sort(rng.choice(n_words, rng.integers(0, 9), replace=False, p=often / often.sum()))
+        # Few different weights make many ties.
+        raw = rng.integers(1, 4, len(places)).astype("f8")
+        rows.append((int(rng.permutation(9)[0]) * 10_000 + i, int(rng.random() < 0.3), places, (raw / np.linalg.norm(raw)).round(6)))
+    index = toxicity.ExampleIndex(rows, n_words)
+    dense = np.zeros((len(index.ids), n_words))
+    at = {row[0]: row for row in rows}
+    for k, i in enumerate(index.ids.tolist()):
+        dense[k, at[i][2]] = at[i][3].astype("f4")
+    asked = [row for row in rows[:200] if len(row[2])]
+    bounds = np.cumsum([0, *(len(row[2]) for row in asked)])
+    compared = []
+    found = index.search(bounds, np.concatenate([r[2] for r in asked]), np.concatenate([r[3] for r in asked]), 15, compared)
+    for near, (_, _, places, values) in zip(found, asked):
+        similar = (dense[:, places] @ values).round(9)
+        want = np.lexsort((index.ids, -similar))[:15]
+        assert [i for _, i in near] == [i for i in want.tolist() if similar[i] > 0]
+    # Blocks can be skipped where most words are rare.
+    assert n_words == 30 or np.mean(compared) < len(index.ids) / 2
+
+
+def test_calibrated_votes_are_the_toxic_shares_of_texts_with_such_votes():
+    rng = np.random.default_rng(1)
+    votes = rng.random(20_000)
+    toxic = rng.random(20_000) < 1 / (1 + np.exp(-(8 * votes - 3)))
+    slope, offset = toxicity.fit_calibration(votes, toxic.astype(int))
+    assert abs(slope - 8) < 0.5 and abs(offset - 1) < 0.1
+    slope, offset = toxicity.fit_calibration(np.array([0.0, 0.1, 0.9]), np.array([0, 0, 1]))
+    assert slope > 0 and np.isfinite([slope, offset]).all()
+    assert np.isfinite(toxicity.fit_calibration(np.zeros(0), np.zeros(0))).all()
 
 
 def test_toxicity_counts_rare_whole_words(spark):
