@@ -7,7 +7,6 @@ languages has a machine of its own; the language that wins most pairs is chosen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -31,7 +30,6 @@ PASSES = 12
 SLOTS = 1024
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII other than letters counts as a space.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -134,7 +132,7 @@ def identify(docs: DataFrame, machines: dict, slots: int = SLOTS) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of each row, from its whole text alone.
 
     A null text, or one without a letter, is ``und`` with score 0; so is every text
-    if the machines know no language.
+    if the machines know no language.  An empty table gives an empty result.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +140,7 @@ def identify(docs: DataFrame, machines: dict, slots: int = SLOTS) -> DataFrame:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 texts = [t.as_py() for t in batch.column(1)]
-                known = [i for i, t in enumerate(texts) if t and machines["families"] and _LETTER.search(t)]
+                known = [i for i, t in enumerate(texts) if t and machines["families"] and any(map(str.isalpha, t))]
                 languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if known:
                     languages[known], scores[known] = classify(np.stack([letter_profile(texts[i], slots) for i in known]), machines)

@@ -53,7 +53,7 @@ def source_targets(
     open_level = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))
     return (
         table.withColumn("level", level)
-        .withColumn("level", F.min_by(open_level, F.when(open_level.isNotNull(), F.col("cap") / F.col("weight"))).over(everything))
+        .withColumn("level", F.min_by(open_level, F.when(open_level.isNotNull(), F.struct(F.col("cap") / F.col("weight"), "place"))).over(everything))
         .select(
             F.col("source").alias("target_source"),
             "source_size",
@@ -67,30 +67,29 @@ def mix(
     weights: tuple[float, ...] = WEIGHTS,
     most: int = MOST_REPEATS,
     seed: int = SEED,
+    into: str = "mix",
 ) -> DataFrame:
-    """``docs`` with the columns ``size``, ``source_size``, ``target`` and ``copies``.
+    """``docs`` with the column ``into``: ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; columns of its own with the
-    four names are replaced.  ``size`` counts the words of the text, 0 for a null
-    or empty one.  A source without words has target 0, and its documents no
-    copies.  Repeated rows get equal numbers of copies.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; a column of the name ``into`` is
+    replaced.  ``size`` counts the words of the text, 0 for a null or empty one.  A
+    source without words has target 0, and its documents no copies.  Repeated rows
+    get equal numbers of copies.  An empty table stays empty.
     """
     spark = docs.sparkSession
     sizes = docs.select("source", word_count().alias("size"))
     targets = saved(source_targets(spark, sizes, weights, most), run_folder(spark, "targets"))
     rate = F.least(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0), F.lit(float(most)))
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    plain = docs.drop("size", "source_size", "target", "copies", "target_source")
-    return (
-        plain.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-        .withColumn("size", word_count())
-        .withColumn("copies", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int"))
-        .drop("target_source")
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 11) / F.lit(float(1 << 53))
+    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+    rows = docs.drop(into).select(F.struct("*").alias("doc"))
+    return rows.join(targets, F.col("doc.source").eqNullSafe(F.col("target_source"))).select(
+        "doc.*", F.struct(word_count("doc.text").alias("size"), "source_size", "target", copies.alias("copies")).alias(into)
     )
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document."""
     return mix(documents(spark, root)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     )

@@ -240,14 +240,15 @@ def cut_out(raw: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int]
     return kept, len(start)
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
-    """``docs`` with the column ``cut``: ``kept`` (the bytes that stay), ``n_bytes``,
+def remove_repeats(docs: DataFrame, span: int = SPAN, into: str = "cut") -> DataFrame:
+    """``docs`` with the column ``into``: ``kept`` (the bytes that stay), ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     A byte goes if a run of ``span`` bytes over it also starts earlier: in a document
     with a smaller ``doc_id``, or earlier in the same one.  A null text is empty and a
     null ``doc_id`` the smallest.  Rows with equal ``doc_id`` are one document to this
-    rule, so that exact copies of a row keep or lose the same bytes.
+    rule, so that exact copies of a row keep or lose the same bytes.  A column of the
+    name ``into`` is replaced.  An empty table stays empty.
     """
     folder = run_folder(docs.sparkSession, "passages")
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
@@ -275,9 +276,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         )
 
-    plain = docs.drop("cut")
-    joined = plain.join(repeats, (doc == F.col("_doc")) & (F.crc32(text) == F.col("_tag")), "left")
-    return joined.withColumn("cut", cut(text, "_start", "_end")).drop("_doc", "_tag", "_start", "_end")
+    own = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+    rows = docs.drop(into).select(F.struct("*").alias("row"), doc.alias("_doc"), F.crc32(text).alias("_tag"))
+    return rows.join(repeats, ["_doc", "_tag"], "left").select("row.*", cut(own, "_start", "_end").alias(into))
 
 
 def remove_repeats_from_documents(spark: SparkSession, root: str) -> DataFrame:

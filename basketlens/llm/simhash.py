@@ -32,6 +32,10 @@ SEED = 42
 REFERENCES = tuple(3 << bit for bit in range(0, 64, 2))
 
 
+#: Groups of references whose distances two near fingerprints share.
+AGREEING = 3
+
+
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """Each bit is set if it is set in more than half of the shingles' hashes."""
     words = (text or "").encode().lower().split()
@@ -47,17 +51,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed integer, of each row."""
+    """``doc_id``, a ``text_hash`` and ``bits``, the fingerprint as a signed integer, of each row."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
+            found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(found, "u8").view("i8"))], ["doc_id", "bits"]
+                [batch.column(0), batch.column(1), pa.array(np.array(found, "u8").view("i8"))], ["doc_id", "text_hash", "bits"]
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        task, "doc_id bigint, bits bigint"
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text).mapInArrow(
+        task, "doc_id bigint, text_hash bigint, bits bigint"
     )
 
 
@@ -65,8 +70,8 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def distance_table(prints: DataFrame, groups: int) -> DataFrame:
-    """``bits``, its ``distances`` to zero and the references, and one ``key`` for each two groups."""
+def distance_table(prints: DataFrame, groups: int, agreeing: int) -> DataFrame:
+    """``bits``, its ``distances`` to zero and the references, and one ``key`` for each choice of ``agreeing`` groups."""
     to_zero = F.bit_count("bits")
     to_pairs = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(_signed(r)))) for r in REFERENCES]
     table = prints.select("bits", F.array(to_zero, *to_pairs).cast("array<tinyint>").alias("distances"))
@@ -76,7 +81,7 @@ def distance_table(prints: DataFrame, groups: int) -> DataFrame:
         sum((digit[i].cast("bigint") * 3**place for place, i in enumerate(range(g, len(REFERENCES), groups))), F.lit(0))
         for g in range(groups)
     ]
-    keys = [F.xxhash64(F.lit(i), value[a], value[b]) for i, (a, b) in enumerate(combinations(range(groups), 2))]
+    keys = [F.xxhash64(F.lit(i), *chosen) for i, chosen in enumerate(combinations(value, agreeing))]
     return table.select(F.explode(F.array(*keys)).alias("key"), "bits", "distances")
 
 
@@ -112,7 +117,7 @@ def near_links(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(own[linked]), pa.array(own[root[linked]])], ["a", "b"])
 
     return (
-        distance_table(prints, most + 2)
+        distance_table(prints, most + AGREEING, AGREEING)
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(task, "a bigint, b bigint")
@@ -120,14 +125,15 @@ def near_links(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` of each row of ``docs``.
+    """``doc_id``, ``text_hash``, ``bits``, ``component`` and ``component_id`` of each row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``.  Texts are compared by their words
     between ASCII white space, with A-Z in lower case.  A text of fewer words than a
     shingle has one shingle; a null, empty or blank one has fingerprint zero.
     ``component_id`` is the smallest ``doc_id`` that the row reaches through
     fingerprints at most ``most`` bits apart; null ids are only chosen where there is
-    no other.
+    no other.  ``component`` tells components apart where ids repeat.  An empty table
+    gives an empty result.
     """
     folder = run_folder(docs.sparkSession, "simhash")
     prints = saved(fingerprints(docs, shingle_words), f"{folder}/fingerprints")
@@ -136,8 +142,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: i
     member = distinct.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     member = saved(member, f"{folder}/members")
     first = saved(member.groupBy("component").agg(F.min("first").alias("component_id")), f"{folder}/components")
-    named = saved(member.join(first, "component").select("bits", "component_id"), f"{folder}/named")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = saved(member.join(first, "component").select("bits", "component", "component_id"), f"{folder}/named")
+    return prints.join(named, "bits").select("doc_id", "text_hash", "bits", "component", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
+    """One row of ``docs`` from each component of near-duplicates: that with the smallest ``doc_id``.
+
+    Of rows with that id, the smallest hash of the text decides; rows that have both in
+    common are equal but for other columns, and any one of them stays.
+    """
+    found = near_duplicates(docs, shingle_words, most)
+    texts = found.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "rows")).alias("first")
+    kept = saved(texts.groupBy("component").agg(first).select("first.*"), f"{run_folder(docs.sparkSession, 'simhash')}/kept")
+    same = docs["doc_id"].cast("bigint").eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == kept["text_hash"])
+    single = docs.join(kept.where("rows = 1"), same, "left_semi")
+    return single.unionAll(docs.join(kept.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -28,10 +28,11 @@ BLOCK_ROWS, BLOCK_QUERIES, STEP = 8192, 512, 8
 def whole_numbers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``v``, the floor of ``scale`` times each component.
 
-    Vectors that are null, empty or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out; an empty one
+    scores zero with every other.
     """
     usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
         F.col("vec_id").cast("bigint"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")
     )
 
@@ -97,7 +98,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
     Both tables have ``vec_id`` and ``v``, whole numbers whose products fit in 64 bits.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
-    smaller ``vec_id``.  Rows with the query's ``vec_id`` are the query itself.
+    smaller ``vec_id``.  Rows with the query's ``vec_id`` are the query itself.  Without
+    vectors or queries the result is empty.
     Blocks of queries meet blocks of vectors; only their best rows leave a task.
     """
     folder = run_folder(vectors.sparkSession, "top-k")

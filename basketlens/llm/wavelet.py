@@ -45,11 +45,16 @@ def build(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> by
     blocks, ones, zeros = [], [], []
     for bit in reversed(range(bits)):
         plane = (level & level.dtype.type(1 << bit)) != 0
-        starts = range(0, len(plane), BLOCK_BITS)
-        ones += np.cumsum([0, *(np.count_nonzero(plane[s : s + BLOCK_BITS]) for s in starts)])[:-1].tolist()
-        blocks += [press(np.packbits(plane[s : s + BLOCK_BITS]).tobytes()) for s in starts]
-        level = np.concatenate([low := level[~plane], level[plane]])
-        zeros.append(len(low))
+        packed = np.packbits(plane)
+        starts = range(0, len(packed), BLOCK_BITS // 8)
+        before = np.cumsum(np.r_[0, np.add.reduceat(np.bitwise_count(packed), starts, dtype="i8")]) if starts else np.zeros(1, "i8")
+        ones += before[:-1].tolist()
+        blocks += [press(packed[s : s + BLOCK_BITS // 8]) for s in starts]
+        zeros.append(n := len(level) - int(before[-1]))
+        below = np.empty_like(level)
+        np.compress(~plane, level, out=below[:n])
+        np.compress(plane, level, out=below[n:])
+        level = below
     names = np.array([d or 0 for d in doc_ids], "<i8").tobytes() + np.array([d is None for d in doc_ids], "?").tobytes()
     table = press(names + lengths.astype("<u8").tobytes())
     return b"".join(
@@ -93,6 +98,7 @@ class Shard:
         self._block = partial(_read_block, body, self.ends, self.per_plane, self.n_tokens)
         # The cache doesn't refer to the shard, whose memory is thus free as soon as it is dropped.
         self.block = lru_cache(4 * self.bits)(self._block)
+        self.body = body
 
     def _ones(self, plane: int, at: int) -> int:
         """Ones of a plane before position ``at``."""
@@ -131,11 +137,18 @@ class Shard:
             low, high = (low, middle) if self.rank(token, middle + 1) > k else (middle + 1, high)
         return low
 
+    def plane(self, plane: int) -> np.ndarray:
+        """All bits of a plane."""
+        ends = self.ends[plane * self.per_plane : (plane + 1) * self.per_plane + 1].tolist()
+        open_ = zstandard.ZstdDecompressor().decompress
+        raw = b"".join([open_(self.body[a:b]) for a, b in zip(ends[:-1], ends[1:])])
+        return np.unpackbits(np.frombuffer(raw, "u1"), count=self.n_tokens).view(bool)
+
     def decode(self) -> np.ndarray:
         """All ids in order."""
         level = np.zeros(self.n_tokens, "u2" if self.bits <= 16 else "u4")
         for plane in reversed(range(self.bits)):
-            bits = np.concatenate([self._block(plane, b) for b in range(self.per_plane)] or [np.zeros(0, bool)])
+            bits = self.plane(plane)
             above = np.empty_like(level)
             above[~bits] = level[: self.zeros[plane]]
             above[bits] = level[self.zeros[plane] :] | level.dtype.type(1 << (self.bits - 1 - plane))

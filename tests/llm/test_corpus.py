@@ -91,7 +91,7 @@ def test_best_fit_takes_the_tightest_open_sequence():
 def test_mixing_follows_targets_and_caps(spark):
     rows = [(i, "w " * 10, s, "clash") for s, n in (("a", 5), ("b", 200), ("c", 100), (None, 100)) for i in range(n)]
     found = mixing.mix(spark.createDataFrame(rows, DOCS)).groupBy("source").agg(
-        F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most")
+        F.first("mix.target").alias("target"), F.sum(F.col("mix.size") * F.col("mix.copies")).alias("taken"), F.max("mix.copies").alias("most")
     )
     # Weights 5, 2, 1, 5: the first source stops at three times its 50 words.
     rest = 4050 - 150
@@ -102,6 +102,29 @@ def test_mixing_follows_targets_and_caps(spark):
     assert mixing.mix(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def reshared(sizes, weights=(5, 2, 1), most=3):
+    """Targets by resharing what capped sources cannot take until none is above its cap."""
+    weight = [weights[i % len(weights)] for i in range(len(sizes))]
+    capped = {i for i, n in enumerate(sizes) if n == 0}
+    while True:
+        left = sum(sizes) - sum(most * sizes[i] for i in capped)
+        level = left / (sum(w for i, w in enumerate(weight) if i not in capped) or 1)
+        over = {i for i, w in enumerate(weight) if i not in capped and level * w > most * sizes[i] * (1 + 1e-12)}
+        if not over:
+            return [most * n if i in capped else level * w for i, (n, w) in enumerate(zip(sizes, weight))]
+        capped |= over
+
+
+def test_targets_of_tied_sources_share_all_words(spark):
+    rng = random.Random(9)
+    mixes = [[100] * 4] + [[rng.choice([0, 1, 2, 4, 10, 10, 50]) for _ in range(rng.randint(1, 12))] for _ in range(12)]
+    assert reshared(mixes[0]) == pytest.approx([153.846, 61.538, 30.769, 153.846], abs=1e-3)
+    for sizes in mixes:
+        given = spark.createDataFrame([(f"s{i:02}", n) for i, n in enumerate(sizes)], "source string, size bigint")
+        found = {r.target_source: r.target for r in mixing.source_targets(spark, given).collect()}
+        assert [found[f"s{i:02}"] for i in range(len(sizes))] == pytest.approx(reshared(sizes)), sizes
+
+
 def test_near_duplicates_match_all_pairs(spark, texts):
     near = [(100 + i, " ".join(["word"] * 400 + [f"end{i}"])) for i in range(6)]
     rows = [(t[0], t[1]) for t in texts] + near
@@ -285,6 +308,11 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_language_of_texts_without_letters(spark):
-    rows = [(1, None), (2, ""), (3, "12 ..."), (4, "the")]
-    found = language.identify(spark.createDataFrame(rows, "doc_id bigint, text string"), {"families": {}, "family": {}, "pair": {}})
-    assert {r.lang_pred for r in found.collect()} == {"und"}
+    labelled = [(i, f"{'the cat and dog' if i % 2 else 'der Hund und die Katze'} {i}", ("de", "en")[i % 2]) for i in range(40)]
+    machines = language.train(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"))
+    rows = [(1, None), (2, ""), (3, "12 ..."), (4, "½ ² _"), (5, "the dog"), (6, "und die")]
+    given = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r.lang_pred for r in language.identify(given, machines).orderBy("doc_id").collect()] == ["und"] * 4 + ["en", "de"]
+    nothing = language.train(spark.createDataFrame([], "doc_id bigint, text string, lang string"))
+    assert {r.lang_pred for r in language.identify(given, nothing).collect()} == {"und"}
+    assert language.identify(given.limit(0), machines).count() == 0
