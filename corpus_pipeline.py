@@ -19,13 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
-
-    Rows that repeat a ``doc_id`` are one document, and stay or go together.
-    """
-    found = simhash.near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near-duplicates, that with the smallest id."""
+    return simhash.one_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,14 +28,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A letter of which a repeat took some bytes becomes a replacement character.
     """
-    cut = passages.remove_repeats(docs).withColumn("text", F.make_valid_utf8(F.col("cut.kept").cast("string")))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    name = storage.unused_name(docs, "cut")
+    text = F.make_valid_utf8(F.col(f"{name}.kept").cast("string"))
+    changed = {"text": text.alias("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return passages.remove_repeats(docs, into=name).select(*(changed.get(c, F.col(f"`{c}`")) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as its source's share asks for."""
-    mixed = mixing.mix(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    name = storage.unused_name(docs, "mix")
+    copies = F.explode(F.sequence(F.lit(1), F.col(f"{name}.copies"))).alias(storage.unused_name(docs, "copy"))
+    return mixing.mix(docs, into=name).where(f"{name}.copies > 0").select(*docs.columns, copies).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
