@@ -172,9 +172,10 @@ class ExampleIndex:
         self.places = np.frombuffer(b"".join(p for p, _ in ordered), "i4")
         self.values = np.frombuffer(b"".join(v for _, v in ordered), "f4")
         self.n_terms = n_terms
+        # Built once, not by every worker.
+        self.lists = self._lists()
 
-    @cached_property
-    def lists(self) -> tuple[np.ndarray, ...]:
+    def _lists(self) -> tuple[np.ndarray, ...]:
         """Bounds, entries and weights of each rare word's list; the column of each frequent
         word; its largest weight in each block; and its weight in each entry."""
         entry = np.repeat(np.arange(len(self.n), dtype="i4"), np.diff(self.bounds))
