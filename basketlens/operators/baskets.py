@@ -1,20 +1,20 @@
 """Products bought together.
 
 Pairs come from a self-join of basket lines on basket_num.  Lines are first
-shuffled once by basket_num and collapsed to (basket, product, line count),
-a partitioning that both the collapse and the self-join reuse, so the join
-adds no second exchange.  A basket with m lines of A and n lines of B adds
-m×n to the pair, which the collapsed counts give as a product instead of
-m×n joined rows.  Baskets are bounded by what one till receipt holds; a basket
-number that many receipts share by mistake would be joined in a single task.
+collapsed to (basket, product, line count).  A basket with m lines of A and n lines
+of B adds m×n to the pair, which the collapsed counts give as a product instead of
+m×n joined rows.  A basket number that many receipts share by mistake can hold very
+many products: those are dealt to parts, and each two parts are joined on their own,
+so that such a basket is spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.heavy_hitters import misra_gries
+#: Products of a basket that are joined in one piece, about.
+PART_PRODUCTS = 1000
 
 
 def basket_products(t: DataFrame) -> DataFrame:
@@ -29,11 +29,16 @@ def basket_products(t: DataFrame) -> DataFrame:
 
 
 def _pair_rows(bp: DataFrame) -> DataFrame:
-    a = bp.alias("a")
-    b = bp.alias("b")
-    return a.join(
-        b, (F.col("a.basket_num") == F.col("b.basket_num")) & (F.col("a.product_num") < F.col("b.product_num"))
-    ).select(
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("basket_num")) / PART_PRODUCTS)
+    dealt = bp.withColumn("parts", parts.cast("int")).withColumn("part", F.pmod(F.hash("product_num"), "parts"))
+    # Every part meets itself and each other part once.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "basket_num", "product_num", "lines", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    a, b = met.alias("a"), met.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("basket_num", "low", "high")]
+    once = (F.col("a.part") != F.col("b.part")) | (F.col("a.low") == F.col("a.high"))
+    return a.join(b, [*same, F.col("a.product_num") < F.col("b.product_num"), once]).select(
         F.col("a.basket_num").alias("basket_num"),
         F.col("a.product_num").alias("product_a"),
         F.col("b.product_num").alias("product_b"),
@@ -90,19 +95,20 @@ GROUP BY 1, 2
 """
 
 
-def approx_top_product_pairs(t: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """Approximate top-k pairs from bounded-memory Misra-Gries summaries.
+def approx_top_product_pairs(t: DataFrame, k: int = 20, tracked: int = 20_000) -> DataFrame:
+    """The k most frequent pairs, about, from a sketch of at most ``tracked`` pairs for each task.
 
-    With ``counters`` counters per task, each reported count is below the
-    exact count by at most N/(counters+1), N being the total pair weight, so
-    2000 counters keep the error under 0.05% of N.  No task ever holds more
-    than ``counters`` pairs plus one input batch.
+    A reported count is off by at most 3.5 / ``tracked`` of all pair counts together,
+    which is 0.0175% by default.
     """
-    summary = misra_gries(_pair_rows(basket_products(t)), ["product_a", "product_b"], "weight", counters)
+    pairs = _pair_rows(basket_products(t))
+    each = F.explode(F.array_repeat(F.concat_ws(" ", "product_a", "product_b"), F.col("weight").cast("int")))
+    top = pairs.select(each.alias("pair")).agg(F.expr(f"approx_top_k(pair, {k}, {tracked})").alias("top"))
+    name = F.split("item", " ")
     return (
-        summary.select("product_a", "product_b", F.col("weight").alias("pair_count"))
+        top.select(F.inline("top"))
+        .select(name[0].cast("bigint").alias("product_a"), name[1].cast("bigint").alias("product_b"), F.col("count").alias("pair_count"))
         .orderBy(F.col("pair_count").desc(), "product_a", "product_b")
-        .limit(k)
     )
 
 

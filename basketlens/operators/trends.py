@@ -52,6 +52,47 @@ FROM s, (SELECT max(week) AS latest FROM w)
 """
 
 
+def purchase_spans(t: DataFrame) -> DataFrame:
+    """Mondays of the first and the last purchase week per household, the NULL household included."""
+    weeks = t.select("hshd_num", calendar_week(F.col("year"), F.col("week_num")).alias("week"))
+    return weeks.groupBy("hshd_num").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+
+
+def household_survival(spans: DataFrame, gap: int = 8) -> DataFrame:
+    """Share of households that still buy a number of weeks after their first purchase.
+
+    ``spans`` comes from :func:`purchase_spans`.  A household has stopped if it bought nothing
+    in the last ``gap`` weeks; the others are followed up to then, and count as at risk
+    that long but never as lost.  Only the counts per number of weeks, of which there are
+    as many as weeks in the data, are put in order in one task.
+    """
+    end = spans.agg(F.date_sub(F.max("last_week"), 7 * gap).alias("end"))
+    followed = (
+        spans.where(F.col("hshd_num").isNotNull())
+        .crossJoin(F.broadcast(end))
+        .where(F.col("first_week") <= F.col("end"))
+        .select((F.datediff(F.least("last_week", "end"), "first_week") / 7).cast("int").alias("weeks"), (F.col("last_week") < F.col("end")).alias("stopped"))
+    )
+    counts = followed.groupBy("weeks").agg(F.count("*").alias("households"), F.count_if("stopped").alias("stopped"))
+    every = counts.agg(F.max("weeks").alias("most")).select(F.explode(F.sequence(F.lit(0), "most")).alias("weeks"))
+    at_risk = F.sum(F.coalesce("households", F.lit(0))).over(Window.orderBy(F.desc("weeks")))
+    rows = every.join(counts, "weeks", "left").select("weeks", at_risk.alias("at_risk"), F.coalesce("stopped", F.lit(0)).alias("stopped"))
+    staying = F.product(1 - F.col("stopped") / F.col("at_risk")).over(Window.orderBy("weeks"))
+    return rows.withColumn("still_buying", staying)
+
+
+HOUSEHOLD_SURVIVAL_SQL = f"""
+WITH w AS (SELECT hshd_num, CAST(date_trunc('week', {_DATE_SQL}) AS DATE) AS week FROM transactions),
+e AS (SELECT max(week) - 56 AS e FROM w),
+h AS (SELECT min(week) AS a, max(week) AS b FROM w WHERE hshd_num IS NOT NULL GROUP BY hshd_num),
+d AS (SELECT datediff('day', a, least(b, e)) // 7 AS d, b < e AS stopped FROM h, e WHERE a <= e),
+r AS (SELECT CAST(unnest(range(0, (SELECT max(d) FROM d) + 1)) AS INTEGER) AS weeks),
+c AS (SELECT weeks, (SELECT count(*) FROM d WHERE d >= weeks) AS at_risk,
+             (SELECT count(*) FROM d WHERE d = weeks AND stopped) AS stopped FROM r)
+SELECT weeks, at_risk, stopped, product(1 - stopped / at_risk) OVER (ORDER BY weeks) AS still_buying FROM c
+"""
+
+
 def cohort_months(t: DataFrame) -> DataFrame:
     """Buying households and their spend per cohort and month.
 

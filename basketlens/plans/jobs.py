@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import baskets, churn, cleaning, customers, enrich, forecast, quality, recommend, sales, stats, trends
-from basketlens.session import run_workspace
+from basketlens.operators import baskets, churn, cleaning, customers, enrich, forecast, prices, quality, recommend, sales, stats, trends
+from basketlens.session import run_workspace, workspace
 from basketlens.sources import tables as src
 from basketlens.sources.sinks import materialize, write_json_lines, write_table
 
@@ -168,7 +168,7 @@ def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
-    return src.load_tables(spark, root, run_workspace(spark, root, "tables"))
+    return src.load_tables(spark, root, workspace(spark, root, "tables"))
 
 
 # --- engagement, risk, retention ------------------------------------------
@@ -309,6 +309,20 @@ def household_churn_weeks(spark: SparkSession, root: str, gap: int = 8) -> DataF
     return trends.household_churn_weeks(materialize(weeks, run_workspace(spark, root, "last_purchase_weeks")), gap)
 
 
+def household_survival(spark: SparkSession, root: str, gap: int = 8) -> DataFrame:
+    """Share of households that still buy a number of weeks after their first purchase."""
+    spans = trends.purchase_spans(_t(spark, root).transactions)
+    return trends.household_survival(materialize(spans, run_workspace(spark, root, "purchase_spans")), gap)
+
+
+def line_previous_price(spark: SparkSession, root: str) -> DataFrame:
+    return prices.line_previous_price(_t(spark, root).transactions)
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_elasticity(_t(spark, root).transactions)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Buying households and spend of each monthly cohort in every later month."""
     months = trends.cohort_months(_t(spark, root).transactions)

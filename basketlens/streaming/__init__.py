@@ -12,8 +12,4 @@ at any point without losing or doubling lines.  Three sink patterns are used:
 * per-epoch deltas for state that a state-store aggregate cannot hold
   (pairs across batches, distinct commodities): each batch writes the
   change it causes, computed only from earlier epochs, and readers sum them.
-
-Both logs fold themselves into a snapshot every few epochs (see
-:mod:`basketlens.streaming.sinks`), so reading a long-running stream's
-result scans one snapshot plus the most recent epochs.
 """

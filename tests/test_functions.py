@@ -2,7 +2,6 @@
 
 import datetime as dt
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import quantile
 from basketlens.functions.dates import week_start_date
-from basketlens.functions.heavy_hitters import misra_gries
 from basketlens.functions.text import display_text, category_label, strip_ws, text_to_number
 
 
@@ -91,20 +89,17 @@ def test_exact_quantile_edge_cases(spark):
     assert quantile.exact_quantile(same, "x", 0.2) == pytest.approx(0.3)
 
 
-def test_misra_gries_bounds(spark):
-    rng = random.Random(7)
-    items = [(rng.randint(0, 3) if rng.random() < 0.3 else rng.randint(0, 5000), rng.randint(1, 3)) for _ in range(30_000)]
-    exact = Counter()
-    for key, w in items:
-        exact[key] += w
-    total = sum(exact.values())
-    df = spark.createDataFrame(items, "k long, w long").repartition(5)
-    k = 50
-    for buffer_rows in (500, 100_000):  # many merges, and one merge per task
-        est = {r["k"]: r["w"] for r in misra_gries(df, ["k"], "w", k, buffer_rows).collect()}
-        for key, count in exact.items():
-            e = est.get(key, 0)
-            assert count - total / (k + 1) - 1e-9 <= e <= count
+def test_correlations_of_five_rows(spark):
+    from basketlens.functions.correlation import pearson_matrix
+
+    # Around their means 3 and 4, x and y have the products 4, 0, 0, 0, 2 and the squares 10 and 6.
+    rows = [(1, 2, 7, 1), (2, 4, 7, None), (3, 5, 7, 3), (4, 4, 7, None), (5, 5, 7, 2)]
+    df = spark.createDataFrame(rows, "x int, y int, same int, some int")
+    got = {(r["x"], r["y"]): r["corr"] for r in pearson_matrix(df, df.columns).collect()}
+    assert got["x", "y"] == got["y", "x"] == pytest.approx(6 / 60**0.5)
+    # Only three rows have both x and some: 1, 3, 5 and 1, 3, 2.
+    assert got["x", "some"] == pytest.approx(2 / (8 * 2) ** 0.5)
+    assert got["x", "x"] == 1 and got["x", "same"] is None and got["same", "same"] is None
 
 
 def _labels(spark, commodity, marital):

@@ -161,3 +161,14 @@ def test_missing_column_fails(spark, root, scratch):
     spark.read.parquet(f"{root}/transactions.parquet").drop("spend").write.parquet(f"{scratch}/transactions.parquet")
     with pytest.raises(tables.SchemaMismatch, match="spend"):
         tables.read_table(spark, scratch, "transactions")
+
+
+def test_pairs_of_a_large_basket_meet_once(spark, monkeypatch):
+    from basketlens.operators import baskets
+
+    monkeypatch.setattr(baskets, "PART_PRODUCTS", 7)
+    t = spark.createDataFrame([(1, p) for p in range(40)] + [(1, 3), (2, 1), (2, 2), (None, 5), (None, 6)], "basket_num bigint, product_num bigint")
+    got = {(r[0], r[1]): r[2] for r in baskets.pair_counts(t).collect()}
+    want = {(a, b): 1 + (3 in (a, b)) for a in range(40) for b in range(a + 1, 40)}
+    want[1, 2] += 1
+    assert got == want

@@ -34,3 +34,22 @@ def test_missing_column_fails(spark, data_dir, scratch):
     src.read_table(spark, f"{data_dir}/sf0.001", "households").drop("children").write.parquet(f"{bad}/households.parquet")
     with pytest.raises(src.SchemaMismatch, match="children"):
         src.load_tables(spark, bad, f"{scratch}/out")
+
+
+def test_column_missing_in_one_of_several_files_fails(spark, data_dir, scratch):
+    whole = src.read_table(spark, f"{data_dir}/sf0.001", "households")
+    whole.write.parquet(f"{scratch}/bad/households.parquet")
+    whole.drop("children").write.mode("append").parquet(f"{scratch}/bad/households.parquet")
+    with pytest.raises(Exception, match="children"):
+        src.load_tables(spark, f"{scratch}/bad", f"{scratch}/out")
+
+
+def test_json_lines_keep_nulls(spark, scratch):
+    import json
+
+    from basketlens.sources.sinks import write_json_lines
+
+    rows = [{"a": 1, "b": None}, {"a": None, "b": "é\n"}]
+    write_json_lines(spark.createDataFrame([tuple(r.values()) for r in rows], "a int, b string"), f"{scratch}/out")
+    found = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/out").collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
