@@ -9,7 +9,7 @@ Layout:
 
 * ``sources``   reading the tables with their declared schemas, typed loads, sinks.
 * ``functions`` column expressions and distributed helpers (text cleaning,
-  week dates, exact quantiles, correlations, heavy-hitter summaries).
+  week dates, exact quantiles, correlations).
 * ``operators`` DataFrame -> DataFrame building blocks, one per analysis.
 * ``plans``     jobs that read a table folder and compose operators, plus the
   multi-output dashboard and analysis jobs.
