@@ -26,6 +26,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,22 @@ def words(text: str | None) -> list[str]:
     return found if all(map(str.isalpha, found)) else _LETTERS.findall(" ".join(found))
 
 
+class Shared:
+    """An object that every worker process receives once and keeps.
+
+    Only its contents are broadcast, so that workers don't need this package.
+    """
+
+    def __init__(self, context: SparkContext, value: object):
+        self.kind, self.contents = type(value), context.broadcast(vars(value))
+
+    @property
+    def value(self):
+        found = object.__new__(self.kind)
+        found.__dict__ = self.contents.value
+        return found
+
+
 def choose_examples(labels: DataFrame, docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     """``doc_id``, ``toxic`` and ``text`` of about ``most`` labelled rows, chosen by a hash of their id."""
     chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
@@ -116,7 +133,7 @@ def weigh_words(examples: DataFrame, docs: DataFrame) -> Vocabulary:
     # The examples fit on one machine, and so do their words.
     found = counted.groupBy("word").agg(F.sum("n").alias("seen"), F.sum(F.col("n") * F.col("toxic")).alias("toxic")).toArrow().sort_by("word")
     terms = found["word"].combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(terms))
+    shared = Shared(docs.sparkSession.sparkContext, Vocabulary(terms))
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value.places
@@ -295,7 +312,7 @@ def toxicity_scorer(examples: DataFrame, docs: DataFrame, neighbours: int = NEIG
     """
     context = docs.sparkSession.sparkContext
     vocabulary = weigh_words(examples, docs)
-    shared_words = context.broadcast(vocabulary)
+    shared_words = Shared(context, vocabulary)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -311,7 +328,7 @@ def toxicity_scorer(examples: DataFrame, docs: DataFrame, neighbours: int = NEIG
     vectors = saved(vectors, f"{run_folder(docs.sparkSession, 'toxicity-vectors')}/examples")
     found = vectors.toArrow().sort_by("doc_id")
     rows = [(i.as_py(), t.as_py(), p.values.to_numpy(), w.values.to_numpy()) for i, t, p, w in zip(*found.columns)]
-    shared = context.broadcast(ExampleIndex(rows, len(vocabulary.terms)))
+    shared = Shared(context, ExampleIndex(rows, len(vocabulary.terms)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
