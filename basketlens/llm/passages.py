@@ -7,7 +7,9 @@ in contexts of one seed.
 
 1. Contexts are dealt by seed.  Of equal ones, all but the earliest are repeats.
 2. Seeds with different contexts need a closer look: their texts are fetched, and the
-   strings in them compared one by one.
+   strings in them compared one by one.  Where a seed has very many contexts, such as at
+   the edges of a passage that many documents share, its strings are dealt one by one
+   too, so that no task holds them all.
 3. Each document drops the bytes that its repeats cover.
 """
 
@@ -19,6 +21,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,10 @@ SPAN = 100
 SEED_BYTES = 16
 #: Texts are hashed in buffers of about this size; longer ones are cut, with an overlap.
 PIECE_BYTES = 1 << 17
+#: Buckets of seeds for each shuffle partition; a task holds one bucket at a time.
+BUCKETS = 4
+#: Seeds with more different contexts than this have their strings dealt one by one.
+CROWD = 500
 
 _STEP = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 63, (2, 256), dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -125,17 +132,36 @@ def earliest(*keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.
     return order, new, later
 
 
-_SPANS = "doc bigint, tag bigint, start bigint, end bigint, seed bigint"
+_SPANS = "doc bigint, tag bigint, start bigint, end bigint"
+_FOUND = f"{_SPANS}, seed bigint, crowded boolean"
 
 
-def _spans(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.ndarray, seed: pa.Array | None = None) -> pa.RecordBatch:
-    whole = [pa.array(x.astype("i8")) for x in (doc, tag, start, end)]
-    return pa.RecordBatch.from_arrays([*whole, pa.nulls(len(doc), pa.int64()) if seed is None else seed], ["doc", "tag", "start", "end", "seed"])
+def _spans(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.astype("i8")) for x in (doc, tag, start, end)], ["doc", "tag", "start", "end"])
+
+
+def _found(spans: pa.RecordBatch, seed: np.ndarray | None = None, crowded: np.ndarray | None = None) -> pa.RecordBatch:
+    kinds = (pa.int64(), "seed", None if seed is None else np.ascontiguousarray(seed).view("<i8")), (pa.bool_(), "crowded", crowded)
+    for kind, name, values in kinds:
+        spans = spans.append_column(name, pa.nulls(len(spans), kind) if values is None else pa.array(values))
+    return spans
+
+
+def strings(bodies: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The body, the place in it and the hash of each run of ``span`` bytes."""
+    sizes = np.array([len(b) for b in bodies], "i8")
+    windows = sizes - span + 1
+    row = np.repeat(np.arange(len(bodies)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = place + np.repeat(np.cumsum(sizes) - sizes, windows)
+    return row, place, run_hashes(np.frombuffer(b"".join(bodies), "u1"), at, at + span)
 
 
 def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
-    """Repeats, with ``seed`` null, and the contexts that need a closer look, with their ``seed``."""
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Repeats, with ``seed`` null, and the contexts that need a closer look, with their
+    ``seed`` and whether it has more than ``CROWD`` of them."""
+    buckets = BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowd = CROWD
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Contexts travel packed by bucket, without what their own batch shows to be a repeat of
@@ -168,7 +194,7 @@ def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
                 raw = open_(packed)
                 if n < 0:
                     doc, tag, start, windows = np.frombuffer(raw, "<i8").reshape(4, -n)
-                    yield _spans(doc, tag, start, start + windows + span - 1)
+                    yield _found(_spans(doc, tag, start, start + windows + span - 1))
                     continue
                 part, at = np.empty(n, _CONTEXT), 0
                 for name in _CONTEXT.names:
@@ -180,43 +206,45 @@ def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
             own = np.concatenate(parts)
             order, new, later = earliest(own["seed"], own["context"], doc=own["doc"], start=own["start"])
             again = own[order[later]]
-            yield _spans(again["doc"], again["tag"], again["start"], again["start"].astype("i8") + again["windows"] + span - 1)
+            yield _found(_spans(again["doc"], again["tag"], again["start"], again["start"].astype("i8") + again["windows"] + span - 1))
             first = own[order[new]]
-            same = first["seed"][1:] == first["seed"][:-1]
-            unclear = first[np.r_[same, False] | np.r_[False, same]]
+            _, size = np.unique(first["seed"], return_counts=True)
+            size = np.repeat(size, size)
+            unclear, size = first[size > 1], size[size > 1]
             end = unclear["start"].astype("i8") + unclear["windows"] + span - 1
-            seed = pa.array(np.ascontiguousarray(unclear["seed"]).view("<i8"))
-            yield _spans(unclear["doc"], unclear["tag"], unclear["start"], end, seed)
+            yield _found(_spans(unclear["doc"], unclear["tag"], unclear["start"], end), unclear["seed"], size > crowd)
 
     dealt = texts.mapInArrow(cut, "bucket bigint, packed binary, n bigint").repartition("bucket").sortWithinPartitions("bucket")
-    return saved(dealt.mapInArrow(settle, _SPANS), folder)
+    return saved(dealt.mapInArrow(settle, _FOUND), folder)
 
 
 def compare_contexts(texts: DataFrame, unclear: DataFrame, span: int, folder: str) -> DataFrame:
     """Repeats within contexts that share a seed but differ."""
-    wanted = unclear.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end", "seed")).alias("spans"))
+    wanted = unclear.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end", "seed", "crowded")).alias("spans"))
+    names = ["seed", "doc", "tag", "start", "body", "string"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, tag, text, spans in zip(*(batch.column(i) for i in range(4))):
-                raw, (start, end, seed) = text.as_py(), (spans.values.field(i) for i in range(3))
-                n = len(start)
-                bodies = [raw[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [seed, pa.array([doc.as_py()] * n, pa.int64()), pa.array([tag.as_py()] * n, pa.int64()), start, pa.array(bodies, pa.binary())],
-                    ["seed", "doc", "tag", "start", "body"],
-                )
+                raw, spans = text.as_py(), pa.RecordBatch.from_struct_array(spans.values)
+                for crowded in (False, True):
+                    own = spans.filter(spans.column("crowded") if crowded else pc.invert(spans.column("crowded")))
+                    if not len(own):
+                        continue
+                    seed, start, end = (own.column(c) for c in ("seed", "start", "end"))
+                    bodies = [raw[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())]
+                    string = pa.nulls(len(own), pa.int64())
+                    if crowded:
+                        row, place, string = strings(bodies, span)
+                        seed, start = seed.take(pa.array(row)), pa.array(start.to_numpy()[row] + place)
+                        bodies, string = pa.nulls(len(row), pa.binary()), pa.array(string.view("i8"))
+                    same = (pa.repeat(pa.scalar(x.as_py(), pa.int64()), len(seed)) for x in (doc, tag))
+                    yield pa.RecordBatch.from_arrays([seed, *same, start, pa.array(bodies, pa.binary()), string], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in repeated(batches):
             seed, doc, tag, start = (rows[c].to_numpy() for c in ("seed", "doc", "tag", "start"))
-            bodies = rows["body"].to_pylist()
-            sizes = np.array([len(b) for b in bodies])
-            windows = sizes - span + 1
-            row = np.repeat(np.arange(len(bodies)), windows)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-            at = place + np.repeat(np.cumsum(sizes) - sizes, windows)
-            string = run_hashes(np.frombuffer(b"".join(bodies), "u1"), at, at + span)
+            row, place, string = strings(rows["body"].to_pylist(), span)
             order, _, later = earliest(string, seed[row], doc=doc[row], start=start[row] + place)
             again = np.sort(order[later])
             if len(again):
@@ -226,8 +254,18 @@ def compare_contexts(texts: DataFrame, unclear: DataFrame, span: int, folder: st
                 yield _spans(doc[r], tag[r], start[r] + place[first], start[r] + place[last] + span)
 
     bodies = texts.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "spans")
-    dealt = bodies.mapInArrow(fetch, "seed bigint, doc bigint, tag bigint, start bigint, body binary")
-    return saved(dealt.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, _SPANS), folder)
+    fetched = saved(bodies.mapInArrow(fetch, "seed bigint, doc bigint, tag bigint, start bigint, body binary, string bigint"), f"{folder}/fetched")
+    dealt = fetched.where("string IS NULL").select(*names[:5]).repartition("seed").sortWithinPartitions("seed")
+    return saved(dealt.mapInArrow(compare, _SPANS), f"{folder}/compared").unionAll(
+        compare_strings(fetched.where("string IS NOT NULL"), span, f"{folder}/first")
+    )
+
+
+def compare_strings(strings: DataFrame, span: int, folder: str) -> DataFrame:
+    """All strings but the earliest of each hash within a seed."""
+    # Written first, so that Spark knows its size and may split a common string over tasks.
+    first = saved(strings.groupBy("seed", "string").agg(F.min(F.struct("doc", "start")).alias("first")), folder)
+    return strings.join(first, ["seed", "string"]).where(F.struct("doc", "start") != F.col("first")).select("doc", "tag", "start", (F.col("start") + span).alias("end"))
 
 
 def cut_out(raw: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
@@ -257,7 +295,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, into: str = "cut") -> Data
     found = deal_contexts(texts, span, f"{folder}/contexts")
     closer = compare_contexts(texts, found.where("seed IS NOT NULL"), span, f"{folder}/strings")
     repeats = (
-        found.where("seed IS NULL").unionAll(closer)
+        found.where("seed IS NULL").select("doc", "tag", "start", "end").unionAll(closer)
         .groupBy(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"))
         .agg(F.collect_list("start").alias("_start"), F.collect_list(F.col("end")).alias("_end"))
     )

@@ -157,7 +157,9 @@ def test_components_match_union_find(spark):
     assert {tuple(r) for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()} == want
 
 
-def test_repeated_passages_match_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 1])
+def test_repeated_passages_match_brute_force(docs, texts, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
     rows = sorted((-(1 << 63) if i is None else i, (t or "").encode()) for i, t, *_ in texts)
     first, want = {}, Counter()
     for i, raw in rows:
