@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import documents
-from basketlens.llm.tokens import TextEncoder
+from basketlens.llm.tokens import worker_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -120,8 +120,10 @@ def pack(
     are packed as often as they occur.
     """
 
+    encoder = worker_encoder(docs.sparkSession, tokenizer_dir)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = TextEncoder.of_worker(tokenizer_dir), end_id.to_bytes(4, "little")
+        encode, end = encoder(), end_id.to_bytes(4, "little")
         block: list[tuple[int | None, bytes]] = []
         held, following = 0, TaskContext.get().partitionId() << 36
         for batch in batches:

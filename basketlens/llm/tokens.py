@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 import regex
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -46,13 +48,6 @@ class TextEncoder:
     byte-level BPE vocabulary.
     """
 
-    @classmethod
-    def of_worker(cls, folder: str | None = None) -> TextEncoder:
-        """The encoder of this Python process, which keeps it for its later tasks."""
-        if getattr(cls, "kept", (None,))[0] != (folder,):
-            cls.kept = (folder,), cls(folder)
-        return cls.kept[1]
-
     def __init__(self, folder: str | None = None, file: str = TOKENIZER_FILE):
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self.whole, self.merge = tokenizer.encode, tokenizer.model.tokenize
@@ -106,3 +101,20 @@ class TextEncoder:
         if None in ids:
             ids = [self._chunk(c) if i is None else i for c, i in zip(rest, ids)]
         return b"".join([*map(self._after_letters, _WORDS.findall(first)), *ids])
+
+
+def worker_encoder(spark: SparkSession, folder: str | None = None) -> Callable[[], TextEncoder]:
+    """A function that gives a Python worker its encoder.
+
+    The worker keeps it for its later tasks with the same function.  It drops a broadcast
+    object, and the encoder in it, on a task that doesn't use it, so that the
+    remembered chunks take no memory from other work.
+    """
+    kept = spark.sparkContext.broadcast({})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = TextEncoder(folder)
+        return kept.value["encoder"]
+
+    return encoder

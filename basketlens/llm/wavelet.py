@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import documents, run_folder, saved
-from basketlens.llm.tokens import TextEncoder
+from basketlens.llm.tokens import worker_encoder
 
 END_ID = 2
 #: A shard is closed when it holds this many ids; a document lies in one shard.
@@ -166,8 +166,10 @@ def write_tokens(
     have no other id.  Rows that repeat a ``doc_id`` are kept, in no fixed order.
     """
 
+    encoder = worker_encoder(docs.sparkSession, tokenizer_dir)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = TextEncoder.of_worker(tokenizer_dir), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encode, end, part = encoder(), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         names: list[int | None] = []
         held: list[bytes] = []
         start = size = 0
