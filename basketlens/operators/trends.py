@@ -213,3 +213,40 @@ SELECT department, CAST(y AS INTEGER) AS year, CAST(sum(s1) AS DECIMAL(38,2)) AS
        CAST(sum(CASE WHEN u1 > 0 AND u0 > 0 THEN 0 ELSE s1 - s0 END) AS DOUBLE) AS range_effect
 FROM x LEFT JOIN d ON x.product_num = d.product_num GROUP BY 1, 2
 """
+
+
+def return_visits(t: DataFrame) -> DataFrame:
+    """Households per week and the Monday of the week in which they bought before, NULL at first.
+
+    It has at most one row for each pair of weeks and answers :func:`households_reached`
+    for any span.  A week in which only unknown households bought has 0 households.
+    """
+    weeks = t.select("hshd_num", calendar_week(F.col("year"), F.col("week_num")).alias("week")).where("week IS NOT NULL").distinct()
+    before = F.lag("week").over(Window.partitionBy("hshd_num").orderBy("week"))
+    return weeks.withColumn("previous", before).groupBy("previous", "week").agg(F.count("hshd_num").alias("households"))
+
+
+def households_reached(visits: DataFrame) -> DataFrame:
+    """Different households that bought in each span of weeks.
+
+    ``visits`` comes from :func:`return_visits`.  A household counts in the first of its
+    weeks in a span: that whose previous one lies before the span.
+    """
+    weeks = visits.select("week").distinct()
+    spans = weeks.select(F.col("week").alias("first_week")).join(weeks, F.col("first_week") <= F.col("week"))
+    # A visit is new to every span that begins after the previous one.
+    new_from = F.coalesce(F.date_add("previous", 1), F.lit("0001-01-01").cast("date"))
+    known = visits.select(new_from.alias("first_week"), "week", "households", F.lit(False).alias("span"))
+    both = spans.select("first_week", "week", F.lit(0).cast("bigint").alias("households"), F.lit(True).alias("span")).unionAll(known)
+    new = F.sum("households").over(Window.partitionBy("week").orderBy("first_week"))
+    reached = F.sum("new").over(Window.partitionBy("first_week").orderBy("week"))
+    return both.withColumn("new", new).where("span").select("first_week", F.col("week").alias("last_week"), reached.alias("households"))
+
+
+HOUSEHOLDS_REACHED_SQL = f"""
+WITH w AS (SELECT DISTINCT hshd_num, CAST(date_trunc('week', {_DATE_SQL}) AS DATE) AS week FROM transactions),
+d AS (SELECT DISTINCT week FROM w WHERE week IS NOT NULL)
+SELECT a.week AS first_week, b.week AS last_week, count(DISTINCT hshd_num) AS households
+FROM d a JOIN d b ON a.week <= b.week JOIN w ON w.week BETWEEN a.week AND b.week
+GROUP BY 1, 2
+"""

@@ -315,6 +315,12 @@ def household_survival(spark: SparkSession, root: str, gap: int = 8) -> DataFram
     return trends.household_survival(materialize(spans, run_workspace(spark, root, "purchase_spans")), gap)
 
 
+def households_reached(spark: SparkSession, root: str) -> DataFrame:
+    """Different households that bought in any span of weeks, from a small written table of return visits."""
+    visits = trends.return_visits(_t(spark, root).transactions)
+    return trends.households_reached(materialize(visits, run_workspace(spark, root, "return_visits")))
+
+
 def line_previous_price(spark: SparkSession, root: str) -> DataFrame:
     return prices.line_previous_price(_t(spark, root).transactions)
 

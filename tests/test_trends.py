@@ -51,6 +51,14 @@ def test_survival_follows_current_customers_without_counting_them_as_lost(spark)
     assert trends.household_survival(trends.purchase_spans(t.limit(0))).count() == 0
 
 
+def test_households_count_once_in_each_span_of_weeks(spark):
+    # Household 1 buys in all three weeks, 2 in the first and the last; in week 4 only an unknown one does.
+    t = lines(spark, [(h, 1, 4, 1, w, 2021) for h, w in [(1, 1), (1, 1), (1, 2), (1, 3), (2, 1), (2, 3), (3, 2), (None, 4)]])
+    got = trends.households_reached(trends.return_visits(t)).orderBy("first_week", "last_week").collect()
+    assert [r["households"] for r in got] == [2, 3, 3, 3, 2, 3, 3, 2, 2, 0]
+    assert trends.households_reached(trends.return_visits(t.limit(0))).count() == 0
+
+
 def test_elasticity_and_previous_prices(spark):
     # Units fall to a quarter when the price doubles: an elasticity of -2 without error.
     t = lines(spark, [(1, 1, 16, 16, 1, 2021), (1, 1, 8, 4, 2, 2021), (1, 1, 4, 1, 3, 2021), (1, 2, 4, 1, 1, 2021), (1, 2, -4, -1, 2, 2021)])
