@@ -203,7 +203,7 @@ class ExampleIndex:
         blocks = -(-len(self.n) // BLOCK)
         weight = np.zeros((blocks * BLOCK, len(frequent)), "f4")
         weight[entry[inside], column[self.places[inside]]] = self.values[inside]
-        most = weight.reshape(blocks, BLOCK, -1).max(1)
+        most = weight.reshape(blocks, BLOCK, len(frequent)).max(1)
         places, entry, values = self.places[~inside], entry[~inside], self.values[~inside]
         order = np.argsort(places, kind="stable")
         return np.r_[0, np.cumsum(np.bincount(places, minlength=self.n_terms))], entry[order], values[order], column, most, weight
