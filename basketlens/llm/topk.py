@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.blocks import every_pair
 from basketlens.llm.storage import run_folder, saved
 
 SCALE = 256
@@ -103,15 +104,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     Blocks of queries meet blocks of vectors; only their best rows leave a task.
     """
     folder = run_folder(vectors.sparkSession, "top-k")
-    spark = vectors.sparkSession
-    # Every block of vectors lies in one lane, and every block of queries visits all lanes.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = pack_rows(vectors, BLOCK_ROWS).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     gathered = queries.repartition(-(-queries.count() // BLOCK_QUERIES) or 1)
     asked = saved(pack_rows(gathered, BLOCK_QUERIES).toDF("query_ids", "query_columns"), f"{folder}/queries")
-    pairs = saved(blocks, f"{folder}/vectors").join(
-        asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), "lane"
-    )
+    pairs = every_pair(saved(pack_rows(vectors, BLOCK_ROWS), f"{folder}/vectors"), asked, "ids")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[int, float] = {}
