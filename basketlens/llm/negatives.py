@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.blocks import every_pair
 from basketlens.llm.storage import run_folder, saved
 
 SCALE = 256
@@ -147,17 +148,12 @@ def best_in_ranges(vectors: DataFrame, anchors: DataFrame, k: int, same_label: b
     the smaller ``vec_id``.  Blocks of anchors meet blocks of vectors, and only the best
     candidates leave a task.
     """
-    spark = vectors.sparkSession
-    folder = run_folder(spark, "ranges")
-    # Every block of vectors lies in one lane, and every block of anchors visits all lanes.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_folder(vectors.sparkSession, "ranges")
     blocks = _packed(vectors.select("vec_id", "label", "v"), BLOCK_ROWS, "row")
     # Neighbours in this order are often near each other, which makes short edges.
     sorted_ = anchors.select("vec_id", "label", "v", "low", "high").repartitionByRange(-(-anchors.count() // BLOCK_ANCHORS) or 1, "v")
     asked = saved(_packed(sorted_.sortWithinPartitions("v"), BLOCK_ANCHORS, "anchor"), f"{folder}/anchors")
-    pairs = saved(blocks.withColumn("lane", F.pmod(F.xxhash64("row_vec_id"), F.lit(lanes)).cast("int")), f"{folder}/vectors").join(
-        asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), "lane"
-    )
+    pairs = every_pair(saved(blocks, f"{folder}/vectors"), asked, "row_vec_id")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[tuple[int, int], float] = {}
