@@ -6,10 +6,12 @@ their seed form a context, so texts become few contexts, and equal strings alway
 in contexts of one seed.
 
 1. Contexts are dealt by seed.  Of equal ones, all but the earliest are repeats.
-2. Seeds with different contexts need a closer look: their texts are fetched, and the
-   strings in them compared one by one.  Where a seed has very many contexts, such as at
-   the edges of a passage that many documents share, its strings are dealt one by one
-   too, so that no task holds them all.
+2. Different contexts of a seed can only share a string if they agree in the bytes just
+   before the seed or just after it, half of what a string holds beside the seed.  Those
+   that do need a closer look: their texts are fetched, and the strings in them compared
+   one by one.  Where a seed has very many of them, such as at the edges of a passage that
+   many documents share, its strings are dealt one by one too, so that no task holds them
+   all.  Each task first drops the strings that it has seen earlier itself.
 3. Each document drops the bytes that its repeats cover.
 """
 
@@ -35,12 +37,15 @@ SEED_BYTES = 16
 PIECE_BYTES = 1 << 17
 #: Buckets of seeds for each shuffle partition; a task holds one bucket at a time.
 BUCKETS = 4
-#: Seeds with more different contexts than this have their strings dealt one by one.
+#: Seeds with more contexts to look at than this have their strings dealt one by one.
 CROWD = 500
+#: Strings that a task gathers before it looks for repeats among them, about.
+GATHERED = 200_000
 
 _STEP = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 63, (2, 256), dtype="u8") * np.uint64(2) + np.uint64(1)
-_CONTEXT = np.dtype([("seed", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("windows", "<u4")])
+_SIDES = ("before", "after")
+_CONTEXT = np.dtype([("seed", "<u4"), ("context", "<u8"), *((side, "<u4") for side in _SIDES), ("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("windows", "<u4")])
 
 
 def seed_hashes(raw: np.ndarray, size: int = SEED_BYTES) -> np.ndarray:
@@ -74,9 +79,10 @@ def run_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def contexts(raw: np.ndarray, ends: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
-    """Start, number of strings, seed and hash of each context of the texts in a buffer."""
+    """Start, number of strings, seed and hash of each context of the texts in a buffer, and hashes
+    of the bytes just before and after the seed, zero where no string of the context holds them."""
     if len(raw) < span:
-        return (np.zeros(0, "i8"),) * 4
+        return (np.zeros(0, "i8"),) * 6
     hashes = seed_hashes(raw)
     at = smallest(hashes, span - SEED_BYTES + 1)
     inside = np.ones(len(at) + 1, bool)
@@ -86,7 +92,12 @@ def contexts(raw: np.ndarray, ends: np.ndarray, span: int) -> tuple[np.ndarray,
     new = np.r_[True, at[1:] != at[:-1], True]
     opens = np.flatnonzero(inside[:-1] & (new[:-1] | ~np.r_[False, inside[:-2]]))
     stops = np.flatnonzero(inside[:-1] & (new[1:] | ~inside[1:])) + 1
-    return opens, stops - opens, hashes[at[opens]], run_hashes(raw, opens, stops + span - 1)
+    seed, half, end = at[opens], (span - SEED_BYTES) // 2, stops + span - 1
+    after = seed + SEED_BYTES
+    starts = np.r_[opens, np.maximum(seed - half, opens), after]
+    whole, *sides = np.split(run_hashes(raw, starts, np.r_[end, seed, np.minimum(after + half, end)]), 3)
+    sides = [np.where(held, side >> np.uint64(32) | np.uint64(1), 0) for side, held in zip(sides, (seed - half >= opens, after + half <= end))]
+    return opens, stops - opens, hashes[seed].astype("u4"), whole, *sides
 
 
 def buffers(texts: list[tuple[int, int, bytes]], span: int) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -109,10 +120,11 @@ def find_contexts(texts: list[tuple[int, int, bytes]], span: int) -> np.ndarray:
     for pieces in buffers(texts, span):
         ends = np.cumsum([len(p[3]) for p in pieces])
         starts = np.r_[0, ends[:-1]]
-        at, windows, seed, whole = contexts(np.frombuffer(b"".join(p[3] for p in pieces), "u1"), ends, span)
+        at, windows, seed, whole, before, after = contexts(np.frombuffer(b"".join(p[3] for p in pieces), "u1"), ends, span)
         piece = np.searchsorted(ends, at, "right")
         rows = np.empty(len(at), _CONTEXT)
         rows["seed"], rows["context"], rows["windows"] = seed, whole, windows
+        rows["before"], rows["after"] = before, after
         rows["doc"] = np.array([p[0] for p in pieces], "i8")[piece]
         rows["tag"] = np.array([p[1] for p in pieces], "u4")[piece]
         rows["start"] = at - starts[piece] + np.array([p[2] for p in pieces], "i8")[piece]
@@ -141,7 +153,7 @@ def _spans(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.ndarray)
 
 
 def _found(spans: pa.RecordBatch, seed: np.ndarray | None = None, crowded: np.ndarray | None = None) -> pa.RecordBatch:
-    kinds = (pa.int64(), "seed", None if seed is None else np.ascontiguousarray(seed).view("<i8")), (pa.bool_(), "crowded", crowded)
+    kinds = (pa.int64(), "seed", None if seed is None else seed.astype("i8")), (pa.bool_(), "crowded", crowded)
     for kind, name, values in kinds:
         spans = spans.append_column(name, pa.nulls(len(spans), kind) if values is None else pa.array(values))
     return spans
@@ -157,6 +169,12 @@ def strings(bodies: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray, np.
     return row, place, run_hashes(np.frombuffer(b"".join(bodies), "u1"), at, at + span)
 
 
+def occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among all."""
+    _, kind, number = np.unique(values, return_inverse=True, return_counts=True)
+    return number[kind]
+
+
 def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
     """Repeats, with ``seed`` null, and the contexts that need a closer look, with their
     ``seed`` and whether it has more than ``CROWD`` of them."""
@@ -170,8 +188,9 @@ def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
         for batch in batches:
             rows = find_contexts(list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), (t.as_py() for t in batch.column(2)))), span)
             order, _, later = earliest(rows["seed"], rows["context"], doc=rows["doc"], start=rows["start"])
-            again, rows = rows[order[later]], rows[order[~later]]
-            bucket = rows["seed"] % np.uint64(buckets)
+            # In the order of the documents, the rest packs best.
+            again, rows = rows[order[later]], rows[np.sort(order[~later])]
+            bucket = rows["seed"] % np.uint32(buckets)
             by_bucket = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
             packed = [
@@ -208,22 +227,47 @@ def deal_contexts(texts: DataFrame, span: int, folder: str) -> DataFrame:
             again = own[order[later]]
             yield _found(_spans(again["doc"], again["tag"], again["start"], again["start"].astype("i8") + again["windows"] + span - 1))
             first = own[order[new]]
-            _, size = np.unique(first["seed"], return_counts=True)
-            size = np.repeat(size, size)
-            unclear, size = first[size > 1], size[size > 1]
+            alike = np.zeros(len(first), bool)
+            for side in _SIDES:
+                held = np.flatnonzero(first[side])
+                alike[held] |= occurrences(first["seed"][held].astype("u8") << np.uint64(32) | first[side][held]) > 1
+            unclear = first[alike]
+            size = occurrences(unclear["seed"])
             end = unclear["start"].astype("i8") + unclear["windows"] + span - 1
             yield _found(_spans(unclear["doc"], unclear["tag"], unclear["start"], end), unclear["seed"], size > crowd)
 
     dealt = texts.mapInArrow(cut, "bucket bigint, packed binary, n bigint").repartition("bucket").sortWithinPartitions("bucket")
-    return saved(dealt.mapInArrow(settle, _FOUND), folder)
+    return saved(dealt.mapInArrow(settle, _FOUND), folder, compression="zstd")
 
 
 def compare_contexts(texts: DataFrame, unclear: DataFrame, span: int, folder: str) -> DataFrame:
     """Repeats within contexts that share a seed but differ."""
     wanted = unclear.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end", "seed", "crowded")).alias("spans"))
-    names = ["seed", "doc", "tag", "start", "body", "string"]
+    names = ["seed", "doc", "tag", "start", "body", "string", "end"]
+    gathered = GATHERED
+
+    def rows(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, **more: np.ndarray | list[bytes]) -> pa.RecordBatch:
+        kinds = {"body": pa.binary()}
+        columns = {"doc": doc, "tag": tag, "start": start, **more}
+        arrays = (pa.array(columns[n], kinds.get(n, pa.int64())) if n in columns else pa.nulls(len(doc), kinds.get(n, pa.int64())) for n in names)
+        return pa.RecordBatch.from_arrays(list(arrays), names)
+
+    def settle(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Repeats among the strings that a task has gathered, and the earliest ones, which others may repeat."""
+        seed, doc, tag, start, string = np.concatenate(held, 1)
+        order, _, later = earliest(string, seed, doc=doc, start=start)
+        first, again = order[~later], order[later]
+        yield rows(doc[first], tag[first], start[first], seed=seed[first], string=string[first])
+        again = again[np.lexsort((start[again], tag[again], doc[again]))]
+        doc, tag, start = doc[again], tag[again], start[again]
+        new = np.ones(len(again) + 1, bool)
+        new[1:-1] = (np.diff(doc) != 0) | (np.diff(tag) != 0) | (np.diff(start) > 1)
+        opens, stops = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        if len(again):
+            yield rows(doc[opens], tag[opens], start[opens], end=start[stops] + span)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for doc, tag, text, spans in zip(*(batch.column(i) for i in range(4))):
                 raw, spans = text.as_py(), pa.RecordBatch.from_struct_array(spans.values)
@@ -231,15 +275,19 @@ def compare_contexts(texts: DataFrame, unclear: DataFrame, span: int, folder: st
                     own = spans.filter(spans.column("crowded") if crowded else pc.invert(spans.column("crowded")))
                     if not len(own):
                         continue
-                    seed, start, end = (own.column(c) for c in ("seed", "start", "end"))
-                    bodies = [raw[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())]
-                    string = pa.nulls(len(own), pa.int64())
-                    if crowded:
-                        row, place, string = strings(bodies, span)
-                        seed, start = seed.take(pa.array(row)), pa.array(start.to_numpy()[row] + place)
-                        bodies, string = pa.nulls(len(row), pa.binary()), pa.array(string.view("i8"))
-                    same = (pa.repeat(pa.scalar(x.as_py(), pa.int64()), len(seed)) for x in (doc, tag))
-                    yield pa.RecordBatch.from_arrays([seed, *same, start, pa.array(bodies, pa.binary()), string], names)
+                    start, end, seed = (own.column(c).to_numpy() for c in ("start", "end", "seed"))
+                    bodies = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+                    if not crowded:
+                        yield rows(*(np.full(len(own), x.as_py()) for x in (doc, tag)), start, seed=seed, body=bodies)
+                        continue
+                    row, place, string = strings(bodies, span)
+                    held.append(np.stack([seed[row], *(np.full(len(row), x.as_py()) for x in (doc, tag)), start[row] + place, string.view("i8")]))
+                    size += len(row)
+                if size >= gathered:
+                    yield from settle(held)
+                    held, size = [], 0
+        if held:
+            yield from settle(held)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in repeated(batches):
@@ -254,18 +302,34 @@ def compare_contexts(texts: DataFrame, unclear: DataFrame, span: int, folder: st
                 yield _spans(doc[r], tag[r], start[r] + place[first], start[r] + place[last] + span)
 
     bodies = texts.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "spans")
-    fetched = saved(bodies.mapInArrow(fetch, "seed bigint, doc bigint, tag bigint, start bigint, body binary, string bigint"), f"{folder}/fetched")
-    dealt = fetched.where("string IS NULL").select(*names[:5]).repartition("seed").sortWithinPartitions("seed")
-    return saved(dealt.mapInArrow(compare, _SPANS), f"{folder}/compared").unionAll(
-        compare_strings(fetched.where("string IS NOT NULL"), span, f"{folder}/first")
-    )
+    schema = "seed bigint, doc bigint, tag bigint, start bigint, body binary, string bigint, end bigint"
+    fetched = saved(bodies.mapInArrow(fetch, schema), f"{folder}/fetched", compression="zstd")
+    dealt = fetched.where("body IS NOT NULL").select(*names[:5]).repartition("seed").sortWithinPartitions("seed")
+    compared = saved(dealt.mapInArrow(compare, _SPANS), f"{folder}/compared", compression="zstd")
+    known = fetched.where("end IS NOT NULL").select("doc", "tag", "start", "end")
+    return compared.unionAll(known).unionAll(compare_strings(fetched.where("string IS NOT NULL"), span))
 
 
-def compare_strings(strings: DataFrame, span: int, folder: str) -> DataFrame:
-    """All strings but the earliest of each hash within a seed."""
-    # Written first, so that Spark knows its size and may split a common string over tasks.
-    first = saved(strings.groupBy("seed", "string").agg(F.min(F.struct("doc", "start")).alias("first")), folder)
-    return strings.join(first, ["seed", "string"]).where(F.struct("doc", "start") != F.col("first")).select("doc", "tag", "start", (F.col("start") + span).alias("end"))
+def compare_strings(strings: DataFrame, span: int) -> DataFrame:
+    """All strings but the earliest of each hash within a seed.
+
+    A common string comes about once from each task, so one task can pass all of them by.
+    """
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.empty((4, 0), "i8")
+        for batch in batches:
+            found = np.stack([batch.column(i).to_numpy() for i in range(5)])
+            seen = np.concatenate([first, found[:4]], 1)
+            new = np.r_[True, (seen[:2, 1:] != seen[:2, :-1]).any(0)]
+            own = seen[:, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            again = (seen[2:] != own[2:]).any(0)[first.shape[1] :]
+            first = own[:, -1:]
+            _, _, doc, start, tag = found[:, again]
+            yield _spans(doc, tag, start, start + span)
+
+    order = ["seed", "string", "doc", "start"]
+    return strings.select(*order, "tag").repartition("seed", "string").sortWithinPartitions(*order).mapInArrow(later, _SPANS)
 
 
 def cut_out(raw: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
