@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -178,6 +179,25 @@ def test_repeated_passages_match_brute_force(docs, texts, monkeypatch, crowd):
     assert Counter(map(tuple, cut.collect())) == want
 
 
+def test_only_contexts_that_may_share_a_string_are_looked_at(spark, scratch, monkeypatch):
+    # Made-up texts: all hold one phrase of 50 bytes; the others are copies with one changed letter.
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, (300, 500)).astype("u1")
+    letters[:, 200:250] = letters[0, :50]
+    copies = np.repeat(letters[:1], 300, 0)
+    copies[np.arange(300), 240 + np.arange(300) % 20] = rng.integers(65, 91, 300)
+
+    def texts(rows):
+        return spark.createDataFrame([(i, 0, bytes(row)) for i, row in enumerate(rows)], "doc bigint, tag bigint, text binary").repartition(3)
+
+    assert passages.deal_contexts(texts(letters), 100, f"{scratch}/phrase").where("seed IS NOT NULL").count() == 0
+    monkeypatch.setattr(passages, "CROWD", 1)
+    unclear = passages.deal_contexts(texts(copies), 100, f"{scratch}/copies").where("seed IS NOT NULL")
+    assert unclear.count() > 300
+    # A common string leaves each task once, so there are far fewer rows than strings.
+    assert passages.compare_contexts(texts(copies), unclear, 100, f"{scratch}/strings").count() < 10 * 300
+
+
 def test_archive_stores_payloads_once_and_gives_records_back(spark, scratch):
     page, other = "<p>é</p>" * 200, "<b>x</b>" * 200
     rows = [(1, "http://a/ b", page), (7, "u", page), (3, None, page), (7, "u", page), (4, "v", "short"), (5, "w", "short"), (6, "x", None), (None, "y", other)]
@@ -287,6 +307,14 @@ def test_calibrated_votes_are_the_toxic_shares_of_texts_with_such_votes():
     assert np.isfinite(toxicity.fit_calibration(np.zeros(0), np.zeros(0))).all()
 
 
+def test_toxicity_index_is_broadcast_compressed(spark):
+    weight = np.zeros(1_000_000)
+    shared = toxicity.Shared(spark.sparkContext, toxicity.Vocabulary(pa.array(["a", "b"]), weight))
+    assert len(shared.contents.value["packed"]) < weight.nbytes / 100
+    assert shared.value.places == {"a": 0, "b": 1} and (shared.value.weight == weight).all()
+    assert "packed" not in shared.contents.value
+
+
 def test_toxicity_counts_rare_whole_words(spark):
     # Made-up texts: three toxic ones share a rare word; the Thai ones differ after their first letters.
     plain = [f"common words of text {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
