@@ -41,9 +41,9 @@ def engagement_metrics(t: DataFrame, h: DataFrame, p: DataFrame, exact_diversity
         )
     )
     with_commodity = per_product.join(p.select("product_num", "commodity"), "product_num", "left")
-    distinct = (
-        F.count_distinct("commodity") if exact_diversity else F.approx_count_distinct("commodity", 0.01)
-    )
+    # A sketch starts small and grows with what it has seen.  It skips empty text, so each value gets a letter in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("c"), "commodity"), F.lit(14))
+    distinct = F.count_distinct("commodity") if exact_diversity else F.hll_sketch_estimate(sketch)
     per_household = with_commodity.groupBy("hshd_num").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c"), distinct.alias("d")
     )

@@ -1,7 +1,9 @@
 """Approximate queries stay inside their stated error bounds of the exact answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketlens.operators import customers
 from basketlens.plans import jobs
 
 
@@ -34,6 +36,16 @@ def test_approx_product_diversity_bound(spark, root):
             assert abs(a - e) <= 0.05 * e
 
 
+def test_diversity_takes_little_memory_for_each_household(spark):
+    # Made-up purchases: one commodity may be empty text, one household has none.
+    t = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (2, 2, 9)], "hshd_num bigint, basket_num bigint, product_num bigint").withColumn("spend", F.lit(1))
+    p = spark.createDataFrame([(1, ""), (2, "PET")], "product_num bigint, commodity string")
+    found = customers.engagement_metrics(t, t.select("hshd_num"), p, exact_diversity=False)
+    assert {r["hshd_num"]: r["product_diversity"] for r in found.collect()} == {1: 2, 2: 0}
+    # A sketch of fixed size takes 13 KB of a household's row.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+
+
 def test_approx_top_pairs_bounds(spark, root):
     exact = {(r[0], r[1]): r[2] for r in jobs.product_pairs(spark, root).collect()}
     total = sum(exact.values())
