@@ -56,8 +56,11 @@ def pair_counts(t: DataFrame) -> DataFrame:
 
 
 def product_pairs(t: DataFrame) -> DataFrame:
-    """Pair counts ordered by pair_count descending."""
-    return pair_counts(t).orderBy(F.col("pair_count").desc())
+    """Pair counts ordered by pair_count descending.
+
+    Very many pairs have equal counts; ordering them by product too lets several tasks share them.
+    """
+    return pair_counts(t).orderBy(F.col("pair_count").desc(), "product_a", "product_b")
 
 
 PRODUCT_PAIRS_SQL = """

@@ -172,3 +172,18 @@ def test_pairs_of_a_large_basket_meet_once(spark, monkeypatch):
     want = {(a, b): 1 + (3 in (a, b)) for a in range(40) for b in range(a + 1, 40)}
     want[1, 2] += 1
     assert got == want
+
+
+def test_several_tasks_share_pairs_of_equal_counts(spark):
+    from basketlens.operators import baskets
+
+    # Made up: every pair is bought once.
+    t = spark.range(12_000).selectExpr("id div 4 AS basket_num", "id AS product_num")
+    joins_small_tasks = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joins_small_tasks, False)
+    try:
+        sizes = baskets.product_pairs(t).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.unset(joins_small_tasks)
+    assert sum(sizes) == 18_000
+    assert max(sizes) < 9_000
